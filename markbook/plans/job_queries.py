@@ -25,3 +25,12 @@ def run_distribution(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "distribution") + "/out"
     jobs.run(spark, jobs.DISTRIBUTION, read_score_lines(spark, base), out)
     return jobs.written_reports(spark, jobs.DISTRIBUTION, out)
+
+
+def ingest_score_files(spark: SparkSession, base: str) -> DataFrame:
+    """Land the score lines into a new class-partitioned table; return its rows."""
+    from markbook.plans import ingest
+
+    table = fresh_dir(spark, "landed-scores")
+    ingest.load_score_lines(spark, read_score_lines(spark, base), table)
+    return ingest.landed_rows(spark, table)

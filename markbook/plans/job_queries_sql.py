@@ -57,3 +57,6 @@ SELECT 'out3' AS report, (row_number() OVER (ORDER BY class_id, line))::INTEGER
 UNION ALL
 SELECT 'out4' AS report, line_no::INTEGER AS line_no, line FROM ov
 """
+
+# Rows of the landed table: the parsed records of the current copies.
+INGEST_SCORE_FILES = VALIDATED_LINES + "SELECT student_id, name, score, class_id, source_file FROM rec"
