@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.operators import grades, records, stats
+from markbook.operators import estimates, grades, records, stats
 from markbook.sources.tables import read_exam_scores
 
 
@@ -80,3 +80,33 @@ def assign_grade_band(spark: SparkSession, base: str) -> DataFrame:
 def reported_scores(spark: SparkSession, base: str) -> DataFrame:
     """The records that can appear in a text report: scored and with a class."""
     return _scores(spark, base).where(F.col("class_id").isNotNull() & F.col("score").isNotNull())
+
+
+def approx_class_median(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median score per class, with its exact record count."""
+    return estimates.approx_class_median(_scores(spark, base))
+
+
+def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate score deciles over all records."""
+    return estimates.approx_score_quantiles(_scores(spark, base))
+
+
+def approx_distinct_students(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct student ids per class, with exact row counts."""
+    return estimates.approx_distinct_students(read_exam_scores(spark, base))
+
+
+def approx_frequent_names(spark: SparkSession, base: str) -> DataFrame:
+    """Names carried by at least a thousandth of the named records."""
+    return estimates.frequent_names(read_exam_scores(spark, base))
+
+
+def sampled_class_average(spark: SparkSession, base: str) -> DataFrame:
+    """Class averages estimated from a reproducible tenth of the records."""
+    return estimates.sampled_class_average(read_exam_scores(spark, base, with_row_id=True))
+
+
+def trimmed_class_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Class means after iterative three-sigma clipping of outlying scores."""
+    return estimates.trimmed_class_mean(_scores(spark, base))
