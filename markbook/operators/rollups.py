@@ -62,3 +62,36 @@ def overall_from_class_grades(class_grades: DataFrame, by: list[str] | None = No
         F.count(F.lit(1)).alias("n_classes"),
         *[F.sum(c).cast("bigint").alias(c) for c in BAND_COLUMNS],
     )
+
+
+def combine_summaries(partials: DataFrame, by: list[str]) -> DataFrame:
+    """Merge partial class summaries (count, sum, extremes and holders over
+    parts of the records, such as one file or one day) into one summary per
+    ``by`` group, as if computed over all the records at once."""
+    summary = partials.groupBy(*by).agg(
+        F.sum("n_students").cast("bigint").alias("n_students"),
+        F.sum("score_sum").cast("bigint").alias("score_sum"),
+        F.max("max_score").alias("__top"),
+        F.min("min_score").alias("__low"),
+    )
+    rows = join_summary(partials.drop("n_students", "score_sum"), summary, by)
+    at_top = F.col("max_score") == F.col("__top")
+    at_low = F.col("min_score") == F.col("__low")
+    return (
+        rows.where(at_top | at_low)
+        .groupBy(*by, "n_students", "score_sum", "__top", "__low")
+        .agg(
+            merge_holder_lists(F.collect_list(F.when(at_top, F.col("max_holders")))).alias("max_holders"),
+            merge_holder_lists(F.collect_list(F.when(at_low, F.col("min_holders")))).alias("min_holders"),
+        )
+        .select(
+            *by,
+            "n_students",
+            "score_sum",
+            trunc_div(F.col("score_sum"), F.col("n_students")).alias("avg_score"),
+            F.col("__top").alias("max_score"),
+            "max_holders",
+            F.col("__low").alias("min_score"),
+            "min_holders",
+        )
+    )

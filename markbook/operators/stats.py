@@ -31,11 +31,15 @@ def counted(scores: DataFrame, score: str = "score") -> DataFrame:
     return scores.where(F.col(score).isNotNull())
 
 
-def class_summary(scores: DataFrame, group: str = "class_id") -> DataFrame:
+def _keys(group: str | list[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
+
+def class_summary(scores: DataFrame, group: str | list[str] = "class_id") -> DataFrame:
     """Count, sum, truncated average, highest and lowest score per group."""
     return (
         counted(scores)
-        .groupBy(group)
+        .groupBy(*_keys(group))
         .agg(
             F.count(F.lit(1)).alias("n_students"),
             F.sum("score").cast("bigint").alias("score_sum"),
@@ -46,9 +50,9 @@ def class_summary(scores: DataFrame, group: str = "class_id") -> DataFrame:
     )
 
 
-def class_average(scores: DataFrame, group: str = "class_id") -> DataFrame:
+def class_average(scores: DataFrame, group: str | list[str] = "class_id") -> DataFrame:
     """Number of scored records, score sum and truncated average per class."""
-    return class_summary(scores, group).select(group, "n_students", "score_sum", "avg_score")
+    return class_summary(scores, group).select(*_keys(group), "n_students", "score_sum", "avg_score")
 
 
 def _scorers(scores: DataFrame, group: str, extreme: str) -> DataFrame:
@@ -68,24 +72,25 @@ def class_bottom_scorers(scores: DataFrame, group: str = "class_id") -> DataFram
     return _scorers(scores, group, "min").select(*SCORER_COLUMNS)
 
 
-def class_stats(scores: DataFrame, group: str = "class_id", holder_class: str = "class_id") -> DataFrame:
+def class_stats(scores: DataFrame, group: str | list[str] = "class_id", holder_class: str = "class_id") -> DataFrame:
     """One row per group: count, sum, truncated average, extremes and their holders.
 
     ``group`` is the grouping column; holders always carry ``holder_class``
     (the record's class), so grouping by file still names each holder's class.
     """
-    summary = class_summary(scores, group)
-    rows = join_summary(counted(scores), summary, [group])
+    keys = _keys(group)
+    summary = class_summary(scores, keys)
+    rows = join_summary(counted(scores), summary, keys)
     at_max = F.col("score") == F.col("max_score")
     at_min = F.col("score") == F.col("min_score")
     hold = holder(holder_class)
     out = (
         rows.where(at_max | at_min)
-        .groupBy(group, "n_students", "score_sum", "avg_score", "max_score", "min_score")
+        .groupBy(*keys, "n_students", "score_sum", "avg_score", "max_score", "min_score")
         .agg(collect_holders(at_max, hold).alias("max_holders"),
              collect_holders(at_min, hold).alias("min_holders"))
     )
-    return out.select(group, *CLASS_STATS_COLUMNS[1:])
+    return out.select(*keys, *CLASS_STATS_COLUMNS[1:])
 
 
 def _global_extremes(scores: DataFrame) -> DataFrame:

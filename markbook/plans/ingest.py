@@ -15,18 +15,23 @@ all their earlier rows are replaced by the new copy's rows. So loading the
 same lines again, or the lines of many deliveries in any order and any
 grouping, gives the same table.
 
+A load can keep further per-file tables in step with the rows (``derived``):
+each is computed from the new copy's records, keyed by file and class, and
+replaced file by file in the same way. The streaming summaries keep per-file
+statistics this way and roll them up per class.
+
 Layout under the table folder (names starting with ``_`` are invisible to
 table readers):
 
 * ``class_id=<c>/file_bucket=<b>/``  the rows
 * ``_manifest/``                     the loaded copies (source_file, file_time)
 * ``_quarantine/file_bucket=<b>/``   lines set aside (source_file, file_time, line, status)
-* ``_staging/<run>/``                the merged partitions of one load, removed when it is done
+* ``_<derived>/class_id=<c>/file_bucket=<b>/``  derived per-file tables
 """
 
 from __future__ import annotations
 
-import uuid
+from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +41,13 @@ from markbook.operators import records
 from markbook.operators.joins import join_summary
 from markbook.schemas import LANDED_SCORES
 from markbook.sources.fs import exists
+from markbook.sources.partitioned import read_partitioned, rewrite_partitions, write_partitions
 
 N_BUCKETS = 64
 PARTITIONS = ["class_id", "file_bucket"]
 QUARANTINE_SCHEMA = "source_file string, file_time timestamp, line string, status string, file_bucket int"
 MANIFEST_SCHEMA = "source_file string, file_time timestamp"
 
-# Characters Hive-style partition paths escape as %XX.
-_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(1, 32)} | {"\x7f"}
-
-
-def escape_partition_value(value: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
-
 
 def file_bucket(source_file, n_buckets: int = N_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(source_file), F.lit(n_buckets)).cast("int")
@@ -56,11 +55,7 @@ def file_bucket(source_file, n_buckets: int = N_BUCKETS) -> F.Column:
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
     """The landed table with its declared schema."""
-    return spark.read.schema(LANDED_SCORES).parquet(table)
-
-
-def _read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{table}/_quarantine")
+    return read_partitioned(spark, table, LANDED_SCORES)
 
 
 def _incoming_copies(spark: SparkSession, current: DataFrame, table: str) -> DataFrame:
@@ -78,80 +73,71 @@ def _incoming_copies(spark: SparkSession, current: DataFrame, table: str) -> Dat
     return copies
 
 
-def _replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incoming: DataFrame,
-                   existing: DataFrame | None, partitions: list[str]) -> None:
-    """Replace all rows of the incoming files in ``folder`` by ``new_rows``.
+def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incoming: DataFrame,
+                  partitions: list[str]) -> list[tuple]:
+    """Replace all rows of the ``incoming`` files in ``folder`` by ``new_rows``.
 
-    Only partitions holding a new row or a replaced row are rewritten, through
-    Spark's dynamic partition overwrite. The merged partitions are staged
-    first, so the table is never read and overwritten by the same job.
+    Only partitions holding a new row or a replaced row are rewritten. Returns
+    those partition keys.
     """
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if existing is None:
-        new_rows.write.mode("overwrite").options(**writer_opts).partitionBy(*partitions).parquet(folder)
-        return
+    if not exists(spark, folder):
+        write_partitions(new_rows, folder, partitions)
+        return [tuple(r) for r in new_rows.select(*partitions).distinct().collect()]
+    existing = read_partitioned(spark, folder, new_rows.schema)
     buckets = incoming.select("file_bucket").distinct()
     in_buckets = existing.join(F.broadcast(buckets), "file_bucket", "left_semi")
-    replaced = in_buckets.join(incoming.select("source_file"), "source_file", "left_semi")
-    affected = (
-        new_rows.select(*partitions).unionByName(replaced.select(*partitions)).distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    files = incoming.select("source_file")
+    replaced = in_buckets.join(files, "source_file", "left_semi")
+    affected = [
+        tuple(r) for r in new_rows.select(*partitions).unionByName(replaced.select(*partitions)).distinct().collect()
+    ]
+    if not affected:
+        return []
+    affected_df = spark.createDataFrame(affected, new_rows.select(*partitions).schema)
     kept = (
-        in_buckets.join(affected, partitions, "left_semi")
-        .join(incoming.select("source_file"), "source_file", "left_anti")
+        in_buckets.join(F.broadcast(affected_df), partitions, "left_semi")
+        .join(files, "source_file", "left_anti")
     )
-    merged = kept.unionByName(new_rows)
-    staging = f"{folder}/_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy(*partitions).parquet(staging)
-    staged = spark.read.schema(existing.schema).parquet(staging)
-    # Partitions left without rows cannot be overwritten by rows; they are emptied below.
-    emptied = affected.join(staged.select(*partitions).distinct(), partitions, "left_anti").collect()
-    staged.write.mode("overwrite").options(**writer_opts).partitionBy(*partitions).parquet(folder)
-    data_cols = [c for c in existing.columns if c not in partitions]
-    empty = spark.createDataFrame([], existing.select(*data_cols).schema)
-    for row in emptied:
-        path = folder + "".join(f"/{p}={escape_partition_value(str(row[p]))}" for p in partitions)
-        empty.write.mode("overwrite").parquet(path)
-    affected.unpersist()
-    _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this load made itself."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int = N_BUCKETS) -> None:
-    """Load a batch of delivered lines (value, source_file, file_time) into ``table``."""
+    rewrite_partitions(spark, folder, kept.unionByName(new_rows), affected, partitions, new_rows.schema)
+    return affected
+
+
+def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int = N_BUCKETS,
+                     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> set:
+    """Load a batch of delivered lines (value, source_file, file_time) into ``table``.
+
+    Returns the classes whose rows changed.
+    """
     current = records.current_copies(lines)
     incoming = _incoming_copies(spark, current, table).withColumn(
         "file_bucket", file_bucket(F.col("source_file"), n_buckets)
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    if incoming.isEmpty():
+    try:
+        if incoming.isEmpty():
+            return set()
+        fresh = join_summary(current, incoming.select("source_file", "file_time"), ["source_file", "file_time"],
+                             how="left_semi")
+        validated = records.validate_scores(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed = records.derive_class_id(records.parse_scores(validated.drop("line", "status")))
+            new_rows = parsed.withColumn("file_bucket", file_bucket(F.col("source_file"), n_buckets)).select(
+                *LANDED_SCORES.fieldNames()
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            bad = validated.where(F.col("status").isin(*records.FATAL_STATUSES)).select(
+                "source_file", "file_time", "line", "status",
+                file_bucket(F.col("source_file"), n_buckets).alias("file_bucket"),
+            )
+            changed = {k[0] for k in replace_files(spark, table, new_rows, incoming, PARTITIONS)}
+            for name, make in (derived or {}).items():
+                replace_files(spark, f"{table}/_{name}", make(new_rows), incoming, PARTITIONS)
+            replace_files(spark, f"{table}/_quarantine", bad, incoming, ["file_bucket"])
+            incoming.select("source_file", "file_time").write.mode("append").parquet(f"{table}/_manifest")
+            new_rows.unpersist()
+            return changed
+        finally:
+            validated.unpersist()
+    finally:
         incoming.unpersist()
-        return
-    fresh = join_summary(current, incoming.select("source_file", "file_time"), ["source_file", "file_time"],
-                         how="left_semi")
-    validated = records.validate_scores(fresh).withColumn("file_bucket", file_bucket(F.col("source_file"), n_buckets))
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = records.derive_class_id(records.parse_scores(validated.drop("line", "status", "file_bucket")))
-    new_rows = parsed.withColumn("file_bucket", file_bucket(F.col("source_file"), n_buckets)).select(
-        *LANDED_SCORES.fieldNames()
-    )
-    bad = validated.where(F.col("status").isin(*records.FATAL_STATUSES)).select(
-        "source_file", "file_time", "line", "status", "file_bucket"
-    )
-    has_table = exists(spark, table)
-    _replace_files(spark, table, new_rows, incoming, read_landed(spark, table) if has_table else None, PARTITIONS)
-    quarantine = f"{table}/_quarantine"
-    _replace_files(spark, quarantine, bad, incoming,
-                   _read_quarantine(spark, table) if exists(spark, quarantine) else None, ["file_bucket"])
-    incoming.select("source_file", "file_time").write.mode("append").parquet(f"{table}/_manifest")
-    validated.unpersist()
-    incoming.unpersist()
 
 
 def landed_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -159,6 +145,11 @@ def landed_rows(spark: SparkSession, table: str) -> DataFrame:
     return read_landed(spark, table).select("student_id", "name", "score", "class_id", "source_file")
 
 
+def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Lines of the current copies that were set aside, with file and status."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{table}/_quarantine")
+
+
 def ingest_score_files(spark: SparkSession, src: str, table: str) -> None:
     """Land every score file under the folder ``src`` into ``table``."""
     from markbook.sources.files import scan_score_files

@@ -63,10 +63,10 @@ def test_replaced_copy_empties_its_partition(spark, scratch):
 def test_quarantine_holds_bad_lines_of_current_copies(spark, scratch):
     table = os.path.join(scratch, "landed")
     ingest.load_score_lines(spark, _lines(spark, FILE1_V1), table, n_buckets=4)
-    q = spark.read.parquet(os.path.join(table, "_quarantine")).select("source_file", "line", "status").collect()
+    q = ingest.quarantined_lines(spark, table).select("source_file", "line", "status").collect()
     assert [tuple(r) for r in q] == [("2023/0001/file1.txt", "201501060103 EF 7x", "bad_score")]
     ingest.load_score_lines(spark, _lines(spark, FILE1_V2), table, n_buckets=4)
-    assert spark.read.parquet(os.path.join(table, "_quarantine")).count() == 0
+    assert ingest.quarantined_lines(spark, table).count() == 0
 
 
 def test_ingest_matches_sql(spark, sf_mid):
