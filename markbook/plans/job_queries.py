@@ -34,3 +34,13 @@ def ingest_score_files(spark: SparkSession, base: str) -> DataFrame:
     table = fresh_dir(spark, "landed-scores")
     ingest.load_score_lines(spark, read_score_lines(spark, base), table)
     return ingest.landed_rows(spark, table)
+
+
+def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge every day of exam records into a new stored class summary; the summary."""
+    from markbook.plans import merge
+    from markbook.sources.tables import read_exam_scores
+
+    store = fresh_dir(spark, "class-summary")
+    merge.merge_days(spark, read_exam_scores(spark, base), store)
+    return merge.summary(spark, store)
