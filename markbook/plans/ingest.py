@@ -24,6 +24,7 @@ Layout under the table folder (names starting with ``_`` are invisible to
 table readers):
 
 * ``class_id=<c>/file_bucket=<b>/``  the rows
+* ``_layout/``                       the bucket count, fixed when the table is made
 * ``_manifest/``                     the loaded copies (source_file, file_time)
 * ``_quarantine/file_bucket=<b>/``   lines set aside (source_file, file_time, line, status)
 * ``_<derived>/class_id=<c>/file_bucket=<b>/``  derived per-file tables
@@ -40,19 +41,45 @@ from pyspark.sql import functions as F
 from markbook.operators import records
 from markbook.operators.joins import join_summary
 from markbook.schemas import LANDED_SCORES
-from markbook.sources.fs import exists
+from markbook.sources.fs import exists, has_data
 from markbook.sources.partitioned import read_partitioned, rewrite_partitions, write_partitions
 
-N_BUCKETS = 64
+# Target number of records per (class, bucket) partition of the largest class,
+# and the bounds of the bucket count chosen when a table is created.
+RECORDS_PER_PARTITION = 2_000_000
+MAX_BUCKETS = 1024
 PARTITIONS = ["class_id", "file_bucket"]
 QUARANTINE_SCHEMA = "source_file string, file_time timestamp, line string, status string, file_bucket int"
 MANIFEST_SCHEMA = "source_file string, file_time timestamp"
 
 
-def file_bucket(source_file, n_buckets: int = N_BUCKETS) -> F.Column:
+def file_bucket(source_file, n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(source_file), F.lit(n_buckets)).cast("int")
 
 
+def table_buckets(spark: SparkSession, table: str, lines: DataFrame | None = None,
+                  n_buckets: int | None = None) -> int:
+    """The table's bucket count: stored in ``_layout`` when the table is made.
+
+    A new table takes ``n_buckets`` if given, else enough buckets for the
+    largest class of the first batch to hold about ``RECORDS_PER_PARTITION``
+    records per partition (tables expected to grow much should be created
+    with an explicit count).
+    """
+    layout = f"{table}/_layout"
+    if exists(spark, layout):
+        return int(spark.read.schema("n_buckets int").json(layout).first()["n_buckets"])
+    if n_buckets is None:
+        largest = 0
+        if lines is not None:
+            cls = F.substring(F.get(F.split(F.col("value"), " "), 0), 9, 2)
+            top = lines.groupBy(cls.alias("c")).count().agg(F.max("count")).first()[0]
+            largest = top or 0
+        n_buckets = min(MAX_BUCKETS, max(1, -(-largest // RECORDS_PER_PARTITION)))
+    spark.createDataFrame([(int(n_buckets),)], "n_buckets int").coalesce(1).write.json(layout)
+    return int(n_buckets)
+
+
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
     """The landed table with its declared schema."""
     return read_partitioned(spark, table, LANDED_SCORES)
@@ -80,7 +107,7 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
     Only partitions holding a new row or a replaced row are rewritten. Returns
     those partition keys.
     """
-    if not exists(spark, folder):
+    if not has_data(spark, folder):
         write_partitions(new_rows, folder, partitions)
         return [tuple(r) for r in new_rows.select(*partitions).distinct().collect()]
     existing = read_partitioned(spark, folder, new_rows.schema)
@@ -102,13 +129,15 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
     return affected
 
 
-def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int = N_BUCKETS,
+def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int | None = None,
                      derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> set:
     """Load a batch of delivered lines (value, source_file, file_time) into ``table``.
 
-    Returns the classes whose rows changed.
+    ``n_buckets`` only applies when the table is created. Returns the classes
+    whose rows changed.
     """
     current = records.current_copies(lines)
+    n_buckets = table_buckets(spark, table, current, n_buckets)
     incoming = _incoming_copies(spark, current, table).withColumn(
         "file_bucket", file_bucket(F.col("source_file"), n_buckets)
     ).persist(StorageLevel.MEMORY_AND_DISK)

@@ -52,3 +52,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared root for one run."""
     return f"{shared_root(spark).rstrip('/')}/markbook/{name}-{uuid.uuid4().hex}"
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds an entry a table reader would see (a name not
+    starting with ``_`` or ``.``)."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return False
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False

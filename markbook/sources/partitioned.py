@@ -36,9 +36,17 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def rebalanced(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    """Gather each partition's rows into few tasks before a partitioned write,
+    so it gets few files; adaptive execution splits partitions that are too
+    large for one task and merges small ones."""
+    return rows.hint("rebalance", *partitions)
+
+
 def write_partitions(rows: DataFrame, folder: str, partitions: list[str]) -> None:
     """Write ``rows``, replacing only the partitions they fall in."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder)
+    (rebalanced(rows, partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(folder))
 
 
 def rewrite_partitions(spark: SparkSession, folder: str, content: DataFrame, affected: list[tuple],
@@ -49,7 +57,7 @@ def rewrite_partitions(spark: SparkSession, folder: str, content: DataFrame, aff
     table's full schema, partition columns included.
     """
     staging = f"{folder}/_staging/{uuid.uuid4().hex}"
-    content.write.partitionBy(*partitions).parquet(staging)
+    rebalanced(content, partitions).write.partitionBy(*partitions).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     present = {tuple(r) for r in staged.select(*partitions).distinct().collect()}
     write_partitions(staged, folder, partitions)

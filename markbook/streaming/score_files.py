@@ -82,7 +82,7 @@ def _combine_grades(partials: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, root: str, outputs=OUTPUTS,
-                  n_buckets: int = ingest.N_BUCKETS) -> None:
+                  n_buckets: int | None = None) -> None:
     """Load one batch of delivered lines and refresh the touched classes."""
     derived = {}
     if "stats" in outputs:
@@ -101,7 +101,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, outputs=OUTP
 
 
 def start(stream: DataFrame, root: str, checkpoint: str, outputs=OUTPUTS, available_now: bool = True,
-          n_buckets: int = ingest.N_BUCKETS):
+          n_buckets: int | None = None):
     """Start the landing query over a stream of delivered lines."""
     writer = stream.writeStream.foreachBatch(
         lambda df, epoch: process_batch(df.sparkSession, df, root, outputs, n_buckets)
@@ -111,7 +111,7 @@ def start(stream: DataFrame, root: str, checkpoint: str, outputs=OUTPUTS, availa
     return writer.start()
 
 
-def run(stream: DataFrame, root: str, checkpoint: str, outputs=OUTPUTS, n_buckets: int = ingest.N_BUCKETS) -> None:
+def run(stream: DataFrame, root: str, checkpoint: str, outputs=OUTPUTS, n_buckets: int | None = None) -> None:
     """Process everything available now, then stop."""
     run_to_end(start(stream, root, checkpoint, outputs, True, n_buckets))
 
