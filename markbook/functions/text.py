@@ -52,9 +52,13 @@ def tokens(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
-def line_status(line: Column) -> Column:
-    """Status naming the first problem of a cleaned line (see ``STATUSES``)."""
-    toks = tokens(line)
+def line_status(line: Column, toks: Column | None = None) -> Column:
+    """Status naming the first problem of a cleaned line (see ``STATUSES``).
+
+    ``toks`` is the line's token array when already computed; pass it as a
+    column so that the split runs once per line.
+    """
+    toks = tokens(line) if toks is None else toks
     n = F.size(toks)
     sid = F.get(toks, 0)
     name = F.get(toks, 1)

@@ -35,22 +35,35 @@ def current_copies(lines: DataFrame) -> DataFrame:
     return join_summary(lines, latest, ["source_file", "file_time"], how="left_semi")
 
 
+def _tokenized(lines: DataFrame) -> DataFrame:
+    """Cleaned line, its tokens and its status.
+
+    The line and its tokens come out of a one-row generator. Filters on the
+    status are then stopped above it by the optimizer, instead of being pushed
+    down with the token split inlined into every branch of the status test,
+    so the split runs once per line.
+    """
+    cleaned = clean_line(F.col("value"))
+    split = F.inline(F.array(F.struct(cleaned.alias("line"), tokens(cleaned).alias("__tok"))))
+    return (
+        lines.select("*", split)
+        .withColumn("status", line_status(F.col("line"), F.col("__tok")))
+    )
+
+
 def validate_scores(lines: DataFrame) -> DataFrame:
     """Give each line a status naming its first problem.
 
     Adds ``line`` (``value`` without one leading U+FEFF and one trailing
     carriage return) and ``status``; keeps the other input columns.
     """
-    return lines.withColumn("line", clean_line(F.col("value"))).withColumn(
-        "status", line_status(F.col("line"))
-    )
+    return _tokenized(lines).drop("__tok")
 
 
 def _fields(validated: DataFrame) -> DataFrame:
     toks = F.col("__tok")
     return (
-        validated.withColumn("__tok", tokens(F.col("line")))
-        .withColumn("student_id", F.get(toks, 0))
+        validated.withColumn("student_id", F.get(toks, 0))
         .withColumn("name", F.get(toks, 1))
         .withColumn("score", score_value(F.get(toks, 2)))
         .drop("__tok")
@@ -68,7 +81,7 @@ def parse_scores(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    validated = validate_scores(lines)
+    validated = _tokenized(lines)
     status = F.col("status")
     if on_error == "fail":
         validated = validated.where(
