@@ -35,8 +35,8 @@ def current_copies(lines: DataFrame) -> DataFrame:
     return join_summary(lines, latest, ["source_file", "file_time"], how="left_semi")
 
 
-def _tokenized(lines: DataFrame) -> DataFrame:
-    """Cleaned line, its tokens and its status.
+def tokenized_lines(lines: DataFrame) -> DataFrame:
+    """Cleaned line (``line``), its tokens (``__tok``) and its ``status``.
 
     The line and its tokens come out of a one-row generator. Filters on the
     status are then stopped above it by the optimizer, instead of being pushed
@@ -57,7 +57,7 @@ def validate_scores(lines: DataFrame) -> DataFrame:
     Adds ``line`` (``value`` without one leading U+FEFF and one trailing
     carriage return) and ``status``; keeps the other input columns.
     """
-    return _tokenized(lines).drop("__tok")
+    return tokenized_lines(lines).drop("__tok")
 
 
 def _fields(validated: DataFrame) -> DataFrame:
@@ -81,15 +81,20 @@ def parse_scores(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    validated = _tokenized(lines)
-    status = F.col("status")
+    validated = tokenized_lines(lines)
     if on_error == "fail":
         validated = validated.where(
-            F.assert_true(~status.isin(*FATAL_STATUSES), F.concat(F.lit("unparsable score line: "), F.col("line"))).isNull()
+            F.assert_true(~F.col("status").isin(*FATAL_STATUSES),
+                          F.concat(F.lit("unparsable score line: "), F.col("line"))).isNull()
         )
-    kept = _fields(validated.where(status.isin(*KEPT_STATUSES)))
     extra = ["file_time"] if "file_time" in lines.columns else []
-    return kept.select("student_id", "name", "score", "source_file", *extra)
+    return records_of_tokenized(validated, extra)
+
+
+def records_of_tokenized(tokenized: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The records of lines from ``tokenized_lines`` whose status keeps them."""
+    kept = _fields(tokenized.where(F.col("status").isin(*KEPT_STATUSES)))
+    return kept.select("student_id", "name", "score", "source_file", *(extra or []))
 
 
 def derive_class_id(records: DataFrame, start: int = 9, length: int = 2) -> DataFrame:

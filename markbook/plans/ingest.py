@@ -130,11 +130,13 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
 
 
 def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int | None = None,
-                     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> set:
+                     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                     keep_rows: bool = True) -> set:
     """Load a batch of delivered lines (value, source_file, file_time) into ``table``.
 
-    ``n_buckets`` only applies when the table is created. Returns the classes
-    whose rows changed.
+    ``n_buckets`` only applies when the table is created. With ``keep_rows``
+    off, only the derived per-file tables, the quarantine and the manifest
+    are kept. Returns the classes whose rows changed.
     """
     current = records.current_copies(lines)
     n_buckets = table_buckets(spark, table, current, n_buckets)
@@ -146,9 +148,9 @@ def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_bucket
             return set()
         fresh = join_summary(current, incoming.select("source_file", "file_time"), ["source_file", "file_time"],
                              how="left_semi")
-        validated = records.validate_scores(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        validated = records.tokenized_lines(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parsed = records.derive_class_id(records.parse_scores(validated.drop("line", "status")))
+            parsed = records.derive_class_id(records.records_of_tokenized(validated, ["file_time"]))
             new_rows = parsed.withColumn("file_bucket", file_bucket(F.col("source_file"), n_buckets)).select(
                 *LANDED_SCORES.fieldNames()
             ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -156,9 +158,12 @@ def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_bucket
                 "source_file", "file_time", "line", "status",
                 file_bucket(F.col("source_file"), n_buckets).alias("file_bucket"),
             )
-            changed = {k[0] for k in replace_files(spark, table, new_rows, incoming, PARTITIONS)}
+            changed = set()
+            if keep_rows:
+                changed |= {k[0] for k in replace_files(spark, table, new_rows, incoming, PARTITIONS)}
             for name, make in (derived or {}).items():
-                replace_files(spark, f"{table}/_{name}", make(new_rows), incoming, PARTITIONS)
+                changed |= {k[0] for k in replace_files(spark, f"{table}/_{name}", make(new_rows), incoming,
+                                                        PARTITIONS)}
             replace_files(spark, f"{table}/_quarantine", bad, incoming, ["file_bucket"])
             incoming.select("source_file", "file_time").write.mode("append").parquet(f"{table}/_manifest")
             new_rows.unpersist()

@@ -26,7 +26,7 @@ def _exam_scores(spark: SparkSession, base: str) -> DataFrame:
 def stream_ingest_score_files(spark: SparkSession, base: str) -> DataFrame:
     """Land arriving score files into the class-partitioned table; its rows."""
     root = fresh_dir(spark, "stream-ingest")
-    score_files.run(_score_lines(spark, base), root, f"{root}/_checkpoint", outputs=())
+    score_files.run(_score_lines(spark, base), root, f"{root}/_checkpoint", outputs=("rows",))
     return score_files.landed_rows(spark, root)
 
 

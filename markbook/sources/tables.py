@@ -41,5 +41,19 @@ def read_exam_scores(spark: SparkSession, base: str, with_row_id: bool = False)
     return df
 
 
+def spread_small_scan(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by one task, and so would
+    be the per-line parsing that follows. Large tables scan as many splits and
+    are left as they are, so they are never shuffled for this.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_score_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "score_lines")
+    """Raw score lines; the text parsing that follows runs on all cores."""
+    return spread_small_scan(read_table(spark, base, "score_lines"), spark)

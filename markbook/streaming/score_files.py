@@ -13,7 +13,8 @@ is the number of files of the class rather than of its records, and rewritten
 in the per-class result tables.
 
 Folders under ``root``: ``landed`` (the table and its per-file partials),
-``class_stats`` and ``class_grades`` (partitioned by class).
+``class_stats`` and ``class_grades`` (partitioned by class). ``outputs``
+chooses what is kept: ``rows`` (the landed records), ``stats``, ``grades``.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from markbook.sources.partitioned import read_partitioned, rewrite_partitions
 from markbook.streaming.sources import run_to_end
 
 FILE_KEYS = ["class_id", "source_file", "file_time", "file_bucket"]
-OUTPUTS = ("stats", "grades")
+OUTPUTS = ("rows", "stats", "grades")
 
 _FILE_KEYS = [T.StructField("class_id", T.StringType()), T.StructField("source_file", T.StringType()),
               T.StructField("file_time", T.TimestampType()), T.StructField("file_bucket", T.IntegerType())]
@@ -91,7 +92,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, outputs=OUTP
         derived["file_grades"] = file_grades
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changed = ingest.load_score_lines(spark, batch, f"{root}/landed", n_buckets, derived)
+        changed = ingest.load_score_lines(spark, batch, f"{root}/landed", n_buckets, derived,
+                                          keep_rows="rows" in outputs)
     finally:
         batch.unpersist()
     if "stats" in outputs:
