@@ -94,9 +94,72 @@ def file_redelivery_changes(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "class_stats_by_unit",
+    "score_changes_between_copies",
     "duplicate_records",
     "file_class",
     "file_redelivery_changes",
     "line_status_summary",
     "misfiled_records",
 ]
+
+
+def score_changes_between_copies(lines: DataFrame) -> DataFrame:
+    """Students whose parsed scores differ between a re-delivered copy of a file
+    and the copy just before it.
+
+    One row per (file, later copy, student id) whose multiset of scores
+    changed: ``scores_before`` and ``scores_after`` are the sorted scores of
+    that id in each copy (empty when absent). Work is keyed by file, copy and
+    student, so a large file spreads over many tasks.
+    """
+    from markbook.operators.records import parse_scores
+
+    per_copy = (
+        parse_scores(lines)
+        .groupBy("source_file", "file_time", "student_id")
+        .agg(F.sort_array(F.collect_list("score")).alias("scores"))
+    )
+    copies = lines.select("source_file", "file_time").distinct()
+    order = Window.partitionBy("source_file").orderBy("file_time")
+    pairs = copies.withColumn("prev_time", F.lag("file_time").over(order)).where(F.col("prev_time").isNotNull())
+    after = per_copy.join(pairs, ["source_file", "file_time"]).select(
+        "source_file", "file_time", "student_id", F.col("scores").alias("scores_after"))
+    before = per_copy.alias("c").join(
+        pairs.alias("p"),
+        (F.col("c.source_file") == F.col("p.source_file")) & (F.col("c.file_time") == F.col("p.prev_time")),
+    ).select(
+        F.col("p.source_file").alias("source_file"),
+        F.col("p.file_time").alias("file_time"),
+        F.col("c.student_id").alias("student_id"),
+        F.col("c.scores").alias("scores_before"),
+    )
+    empty = F.array().cast("array<int>")
+    return (
+        after.join(before, ["source_file", "file_time", "student_id"], "full_outer")
+        .select(
+            "source_file", "file_time", "student_id",
+            F.coalesce("scores_before", empty).alias("scores_before"),
+            F.coalesce("scores_after", empty).alias("scores_after"),
+        )
+        .where(F.col("scores_before") != F.col("scores_after"))
+    )
+
+
+# A score file's path: <year>/<unit>/file<N>.txt.
+UNIT_PATTERN = r"(?:^|/)([^/]+)/([^/]+)/[^/]+\z"
+
+
+def class_stats_by_unit(records: DataFrame) -> DataFrame:
+    """Count, sum, truncated average and extremes per year, unit and class,
+    the year and unit taken from the file's folders."""
+    from markbook.operators.stats import class_summary
+
+    with_unit = records.select(
+        "*",
+        F.regexp_extract("source_file", UNIT_PATTERN, 1).alias("year"),
+        F.regexp_extract("source_file", UNIT_PATTERN, 2).alias("unit"),
+    )
+    return class_summary(with_unit, ["year", "unit", "class_id"]).select(
+        "year", "unit", "class_id", "n_students", "score_sum", "avg_score", "max_score", "min_score"
+    )

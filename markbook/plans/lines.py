@@ -94,3 +94,13 @@ def grade_distribution_by_file(spark: SparkSession, base: str) -> DataFrame:
 def scored_records(spark: SparkSession, base: str) -> DataFrame:
     """Parsed current records with class and score, for the file-based jobs."""
     return _records(spark, base).where(F.col("class_id").isNotNull())
+
+
+def score_changes_between_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Students whose scores changed between consecutive copies of a file."""
+    return audit.score_changes_between_copies(read_score_lines(spark, base))
+
+
+def class_stats_by_unit(spark: SparkSession, base: str) -> DataFrame:
+    """Class statistics per year and unit of the score files' folders."""
+    return audit.class_stats_by_unit(_records(spark, base))

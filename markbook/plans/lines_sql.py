@@ -136,3 +136,43 @@ SELECT 'total' AS level, NULL AS class_id, {_BANDS} FROM rec HAVING count(*) > 0
 
 # Band counts per file.
 GRADE_DISTRIBUTION_BY_FILE = VALIDATED_LINES + f"SELECT source_file, {_BANDS} FROM rec GROUP BY source_file"
+
+# Parsed records of every delivered copy (not only current ones), as CTE ``allrec``.
+_ALL_COPIES = VALIDATED_LINES.replace(
+    "cur AS (SELECT l.* FROM score_lines l JOIN latest m ON l.source_file = m.source_file AND l.file_time = m.ft)",
+    "cur AS (SELECT * FROM score_lines)",
+).replace(
+    "rec AS (SELECT t1 AS student_id, t2 AS name, sc AS score, substr(t1, 9, 2) AS class_id, source_file",
+    "rec AS (SELECT t1 AS student_id, t2 AS name, sc AS score, substr(t1, 9, 2) AS class_id, source_file, file_time",
+)
+
+# Students whose sorted scores differ between consecutive copies of a file.
+SCORE_CHANGES_BETWEEN_COPIES = _ALL_COPIES + """
+, per AS (SELECT source_file, file_time, student_id, list_sort(list(score)) AS scores FROM rec
+          GROUP BY source_file, file_time, student_id),
+copies AS (SELECT DISTINCT source_file, file_time FROM score_lines),
+pairs AS (SELECT source_file, file_time,
+                 lag(file_time) OVER (PARTITION BY source_file ORDER BY file_time) AS prev_time FROM copies),
+p AS (SELECT * FROM pairs WHERE prev_time IS NOT NULL),
+a AS (SELECT p.source_file, p.file_time, c.student_id, c.scores FROM p JOIN per c
+      ON c.source_file = p.source_file AND c.file_time = p.file_time),
+b AS (SELECT p.source_file, p.file_time, c.student_id, c.scores FROM p JOIN per c
+      ON c.source_file = p.source_file AND c.file_time = p.prev_time)
+SELECT coalesce(a.source_file, b.source_file) AS source_file, coalesce(a.file_time, b.file_time) AS file_time,
+       coalesce(a.student_id, b.student_id) AS student_id,
+       coalesce(b.scores, []::INTEGER[]) AS scores_before, coalesce(a.scores, []::INTEGER[]) AS scores_after
+FROM a FULL OUTER JOIN b ON a.source_file = b.source_file AND a.file_time = b.file_time
+                        AND a.student_id = b.student_id
+WHERE coalesce(b.scores, []::INTEGER[]) <> coalesce(a.scores, []::INTEGER[])
+"""
+
+# Count, sum, truncated average and extremes per year, unit and class.
+CLASS_STATS_BY_UNIT = VALIDATED_LINES + r"""
+, u AS (SELECT *, regexp_extract(source_file, '(^|/)([^/]+)/([^/]+)/[^/]+$', 2) AS year,
+               regexp_extract(source_file, '(^|/)([^/]+)/([^/]+)/[^/]+$', 3) AS unit FROM rec)
+SELECT year, unit, class_id, count(*)::BIGINT AS n_students, sum(score)::BIGINT AS score_sum,
+       (CASE WHEN sum(score) >= 0 THEN sum(score) // count(*) ELSE -((-sum(score)) // count(*)) END)::BIGINT
+         AS avg_score,
+       max(score) AS max_score, min(score) AS min_score
+FROM u GROUP BY year, unit, class_id
+"""

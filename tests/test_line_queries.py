@@ -22,6 +22,8 @@ NAMES = [
     "grade_distribution_rollup",
     "class_stats_by_file",
     "grade_distribution_by_file",
+    "score_changes_between_copies",
+    "class_stats_by_unit",
 ]
 
 
