@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from markbook.operators.joins import join_summary
 from markbook.operators.records import validate_scores
 
 # The class number in a score file's name: ``.../file<N>.txt``.
@@ -54,45 +55,50 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     )
 
 
-def file_redelivery_changes(lines: DataFrame) -> DataFrame:
-    """Lines a re-delivered copy added or removed, compared with the copy before it.
+def _consecutive_copies(lines: DataFrame) -> DataFrame:
+    """One row per re-delivered copy: ``source_file, file_time, prev_time``.
 
-    Copies are compared as multisets of exact line text. Work is keyed by
-    (file, copy, line text), so even a very large file spreads over many tasks;
-    only the copy list (one row per delivered copy) is ordered per file.
+    The copy list has one row per delivered copy, so ordering it per file is
+    cheap however many lines a file has.
     """
-    counts = lines.groupBy("source_file", "file_time", "value").agg(F.count(F.lit(1)).alias("n"))
     copies = lines.select("source_file", "file_time").distinct()
     order = Window.partitionBy("source_file").orderBy("file_time")
-    pairs = (
-        copies.withColumn("prev_time", F.lag("file_time").over(order))
-        .where(F.col("prev_time").isNotNull())
-    )
-    after = counts.join(pairs, ["source_file", "file_time"]).select(
-        "source_file", "file_time", "value", F.col("n").alias("n_after")
-    )
-    before = counts.alias("c").join(
-        pairs.alias("p"),
-        (F.col("c.source_file") == F.col("p.source_file")) & (F.col("c.file_time") == F.col("p.prev_time")),
-    ).select(
-        F.col("p.source_file").alias("source_file"),
-        F.col("p.file_time").alias("file_time"),
-        F.col("c.value").alias("value"),
-        F.col("c.n").alias("n_before"),
-    )
-    return (
-        after.join(before, ["source_file", "file_time", "value"], "full_outer")
-        .select(
-            "source_file",
-            "file_time",
-            "value",
-            F.coalesce("n_before", F.lit(0)).cast("bigint").alias("n_before"),
-            F.coalesce("n_after", F.lit(0)).cast("bigint").alias("n_after"),
-        )
-        .where(F.col("n_before") != F.col("n_after"))
+    return copies.withColumn("prev_time", F.lag("file_time").over(order)).where(F.col("prev_time").isNotNull())
+
+
+def _against_previous(per_copy: DataFrame, pairs: DataFrame, key: str, value: str, empty) -> DataFrame:
+    """Put each copy's ``value`` per ``key`` beside the previous copy's.
+
+    Returns ``source_file, file_time, <key>, before, after`` for every key in
+    either copy, with ``empty`` where a copy lacks the key. The pair list is
+    joined as a size-checked summary; the full outer join is keyed by file,
+    copy and key, so it spreads over many tasks.
+    """
+    after = join_summary(per_copy, pairs.select("source_file", "file_time"), ["source_file", "file_time"],
+                         how="left_semi").select("source_file", "file_time", key, F.col(value).alias("after"))
+    as_previous = pairs.select("source_file", F.col("prev_time").alias("file_time"),
+                               F.col("file_time").alias("later_time"))
+    before = join_summary(per_copy, as_previous, ["source_file", "file_time"]).select(
+        "source_file", F.col("later_time").alias("file_time"), key, F.col(value).alias("before"))
+    return after.join(before, ["source_file", "file_time", key], "full_outer").select(
+        "source_file", "file_time", key,
+        F.coalesce("before", empty).alias("before"), F.coalesce("after", empty).alias("after"),
     )
 
 
+def file_redelivery_changes(lines: DataFrame) -> DataFrame:
+    """Lines a re-delivered copy added or removed, compared with the copy before it.
+
+    Copies are compared as multisets of exact line text. Work is keyed by
+    (file, copy, line text), so even a very large file spreads over many tasks.
+    """
+    counts = lines.groupBy("source_file", "file_time", "value").agg(F.count(F.lit(1)).alias("n"))
+    both = _against_previous(counts, _consecutive_copies(lines), "value", "n", F.lit(0).cast("bigint"))
+    return both.select(
+        "source_file", "file_time", "value",
+        F.col("before").cast("bigint").alias("n_before"), F.col("after").cast("bigint").alias("n_after"),
+    ).where(F.col("n_before") != F.col("n_after"))
+
 __all__ = [
     "class_stats_by_unit",
     "score_changes_between_copies",
@@ -120,30 +126,12 @@ def score_changes_between_copies(lines: DataFrame) -> DataFrame:
         .groupBy("source_file", "file_time", "student_id")
         .agg(F.sort_array(F.collect_list("score")).alias("scores"))
     )
-    copies = lines.select("source_file", "file_time").distinct()
-    order = Window.partitionBy("source_file").orderBy("file_time")
-    pairs = copies.withColumn("prev_time", F.lag("file_time").over(order)).where(F.col("prev_time").isNotNull())
-    after = per_copy.join(pairs, ["source_file", "file_time"]).select(
-        "source_file", "file_time", "student_id", F.col("scores").alias("scores_after"))
-    before = per_copy.alias("c").join(
-        pairs.alias("p"),
-        (F.col("c.source_file") == F.col("p.source_file")) & (F.col("c.file_time") == F.col("p.prev_time")),
-    ).select(
-        F.col("p.source_file").alias("source_file"),
-        F.col("p.file_time").alias("file_time"),
-        F.col("c.student_id").alias("student_id"),
-        F.col("c.scores").alias("scores_before"),
-    )
-    empty = F.array().cast("array<int>")
-    return (
-        after.join(before, ["source_file", "file_time", "student_id"], "full_outer")
-        .select(
-            "source_file", "file_time", "student_id",
-            F.coalesce("scores_before", empty).alias("scores_before"),
-            F.coalesce("scores_after", empty).alias("scores_after"),
-        )
-        .where(F.col("scores_before") != F.col("scores_after"))
-    )
+    both = _against_previous(per_copy, _consecutive_copies(lines), "student_id", "scores",
+                             F.array().cast("array<int>"))
+    return both.select(
+        "source_file", "file_time", "student_id",
+        F.col("before").alias("scores_before"), F.col("after").alias("scores_after"),
+    ).where(F.col("scores_before") != F.col("scores_after"))
 
 
 # A score file's path: <year>/<unit>/file<N>.txt.

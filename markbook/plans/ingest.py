@@ -114,17 +114,15 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
     buckets = incoming.select("file_bucket").distinct()
     in_buckets = existing.join(F.broadcast(buckets), "file_bucket", "left_semi")
     files = incoming.select("source_file")
-    replaced = in_buckets.join(files, "source_file", "left_semi")
+    replaced = join_summary(in_buckets, files, ["source_file"], how="left_semi")
     affected = [
         tuple(r) for r in new_rows.select(*partitions).unionByName(replaced.select(*partitions)).distinct().collect()
     ]
     if not affected:
         return []
     affected_df = spark.createDataFrame(affected, new_rows.select(*partitions).schema)
-    kept = (
-        in_buckets.join(F.broadcast(affected_df), partitions, "left_semi")
-        .join(files, "source_file", "left_anti")
-    )
+    kept = join_summary(in_buckets.join(F.broadcast(affected_df), partitions, "left_semi"), files,
+                        ["source_file"], how="left_anti")
     rewrite_partitions(spark, folder, kept.unionByName(new_rows), affected, partitions, new_rows.schema)
     return affected
 
