@@ -30,10 +30,13 @@ from typing import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from markbook.operators import grades, records, reports, rollups, stats
 from markbook.sources import files
-from markbook.sources.fs import exists, is_complete
+from markbook.functions.text import id_class, score_value
+from markbook.sources.fs import exists, fresh_dir, is_complete
+from markbook.sources.partitioned import remove_own_folder
 
 STAGE = "_stage"
 QUARANTINE = "_quarantine"
@@ -82,17 +85,54 @@ DISTRIBUTION = ReportJob(
 )
 
 
+PARSED = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("student_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("score", T.IntegerType()),
+    T.StructField("class_id", T.StringType()),
+    T.StructField("kind", T.StringType()),
+])
+
+
+def _parse_once(spark: SparkSession, lines: DataFrame) -> str:
+    """Parse the current copies once into a columnar table in the shared
+    checkpoint folder: records under ``kind=record``, lines to set aside under
+    ``kind=quarantine``. Every later pass scans only the columns it needs."""
+    path = fresh_dir(spark, "parsed-lines")
+    tok = records.tokenized_lines(records.current_copies(lines)).where(F.col("status") != "blank")
+    keep = F.col("status").isin(*records.KEPT_STATUSES)
+    toks = F.col("__tok")
+    student_id = F.when(keep, F.get(toks, 0))
+    tok.select(
+        "source_file",
+        F.when(~keep, F.col("line")).alias("line"),
+        "status",
+        student_id.alias("student_id"),
+        F.when(keep, F.get(toks, 1)).alias("name"),
+        F.when(keep, score_value(F.get(toks, 2))).alias("score"),
+        id_class(student_id).alias("class_id"),
+        F.when(keep, F.lit("record")).otherwise(F.lit("quarantine")).alias("kind"),
+    ).write.partitionBy("kind").parquet(path)
+    return path
+
+
 def _first_stage(spark: SparkSession, job: ReportJob, lines: DataFrame, folder: str, mode: str) -> None:
-    current = records.current_copies(lines)
-    per_class = job.per_class(records.derive_class_id(records.parse_scores(current)))
-    per_class = per_class.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed_path = _parse_once(spark, lines)
+    parsed = spark.read.schema(PARSED).parquet(parsed_path)
+    recs = parsed.where(F.col("kind") == "record").select("student_id", "name", "score", "class_id")
+    per_class = job.per_class(recs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # The text report goes first: in overwrite mode it replaces the whole folder.
         files.write_report(job.class_report(per_class), folder, mode=mode)
         per_class.write.mode("overwrite").parquet(f"{folder}/{STAGE}")
-        records.quarantine_bad_lines(current).write.mode("overwrite").parquet(f"{folder}/{QUARANTINE}")
+        parsed.where(F.col("kind") == "quarantine").select("source_file", "line", "status").write.mode(
+            "overwrite").parquet(f"{folder}/{QUARANTINE}")
     finally:
         per_class.unpersist()
+        remove_own_folder(spark, parsed_path)
 
 
 def _second_stage(spark: SparkSession, job: ReportJob, class_folder: str, folder: str, mode: str) -> None:
