@@ -11,13 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _named(c: Column | str, name: str) -> Column:
+    return (F.col(c) if isinstance(c, str) else c).alias(name)
+
+
 def holder(class_id: Column | str = "class_id", student_id: Column | str = "student_id",
            name: Column | str = "name") -> Column:
-    return F.struct(
-        F.col(class_id).alias("class_id") if isinstance(class_id, str) else class_id.alias("class_id"),
-        F.col(student_id).alias("student_id") if isinstance(student_id, str) else student_id.alias("student_id"),
-        F.col(name).alias("name") if isinstance(name, str) else name.alias("name"),
-    )
+    """One holder: ``struct(class_id, student_id, name)``."""
+    return F.struct(_named(class_id, "class_id"), _named(student_id, "student_id"), _named(name, "name"))
 
 
 def collect_holders(condition: Column, value: Column | None = None) -> Column:
