@@ -17,8 +17,9 @@ overwrite mode, and leaves committed output untouched.
 
 Command line::
 
-    spark-submit -m markbook.plans.jobs statistics <input folder> <output folder>
-    spark-submit -m markbook.plans.jobs distribution <input folder> <output folder>
+    python -m markbook.plans.jobs statistics <input folder> <output folder>
+    python -m markbook.plans.jobs distribution <input folder> <output folder>
+    spark-submit --py-files markbook.zip markbook/plans/jobs.py statistics <input folder> <output folder>
 """
 
 from __future__ import annotations
