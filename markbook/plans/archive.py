@@ -75,3 +75,37 @@ def write_report(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "class-grades-report")
     files.write_report(report, out)
     return files.read_written_lines(spark, out).select("line")
+
+
+def overall_stats_report_lines(classes: DataFrame) -> DataFrame:
+    """Each run's overall statistics report as ``source_file, line_no, line``,
+    from class summaries read back from its class report."""
+    overall = rollups.overall_from_class_summaries(classes, ["source_file"])
+    return reports.numbered_lines(overall, reports.overall_stats_lines(overall), keys=["source_file"])
+
+
+def overall_grades_report_lines(class_grades: DataFrame) -> DataFrame:
+    """Each run's overall grade report as ``source_file, line_no, line``."""
+    overall = rollups.overall_from_class_grades(class_grades, ["source_file"])
+    return reports.numbered_lines(overall, reports.overall_grades_lines(overall), keys=["source_file"])
+
+
+def write_overall_reports_of_runs(spark: SparkSession, class_reports: DataFrame, grade_reports: DataFrame,
+                                  out: str) -> None:
+    """Second stage over archived runs: write every run's overall statistics
+    report under ``out/statistics`` and overall grade report under
+    ``out/grades``, one file per run; lines that do not parse are set aside
+    under ``out/rejected``."""
+    files.write_numbered_reports(
+        overall_stats_report_lines(report_files.read_class_stats_report(class_reports)), f"{out}/statistics")
+    files.write_numbered_reports(
+        overall_grades_report_lines(report_files.read_class_grades_report(grade_reports)), f"{out}/grades")
+    rejected = report_files.rejected_class_stats_lines(class_reports).unionByName(
+        report_files.rejected_class_grades_lines(grade_reports))
+    rejected.write.parquet(f"{out}/rejected")
+
+
+def write_ordered_reports(spark: SparkSession, class_reports: DataFrame, out: str) -> None:
+    """Write each archived class report again as one file in key order."""
+    lines = class_reports.select("source_file", strip_bom(F.col("value")).alias("line")).where(F.col("line") != "")
+    files.write_numbered_reports(reports.order_report(lines), out)
