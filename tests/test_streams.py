@@ -84,3 +84,19 @@ def test_status_counts_and_extremes_over_many_batches(spark, sf_small, scratch):
     eroot = os.path.join(scratch, "extremes")
     extremes.run(exam_score_stream(spark, elanding, max_files=1), eroot, os.path.join(scratch, "c2"))
     assert_same(extremes.current_extremes(spark, eroot), sf_small, stream_queries_sql.STREAM_OVERALL_EXTREMES)
+
+
+def test_daily_counts_survive_a_restart(spark, sf_small, scratch):
+    from markbook.streaming import daily
+
+    exams = read_exam_scores(spark, sf_small)
+    landing = os.path.join(scratch, "exams")
+    n = exams.count()
+    ordered = exams.withColumn("__pos", F.col("_metadata.row_index"))
+    cut = n // 2
+    ordered.where(F.col("__pos") < cut).drop("__pos").coalesce(1).write.mode("append").parquet(landing)
+    result, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    daily.run(daily.start_running(exam_score_stream(spark, landing, max_files=1), result, ckpt))
+    ordered.where(F.col("__pos") >= cut).drop("__pos").coalesce(1).write.mode("append").parquet(landing)
+    daily.run(daily.start_running(exam_score_stream(spark, landing, max_files=1), result, ckpt))
+    assert_same(daily.read_result(spark, result), sf_small, stream_queries_sql.STREAM_DAILY_CLASS_COUNTS)
