@@ -181,3 +181,11 @@ def test_partial_aggregation_before_the_shuffle(spark, sf_small):
 
     text = exam.class_average(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in text and "partial_count" in text
+
+
+def test_no_window_over_records_for_extremes(spark, sf_small):
+    from markbook.plans import exam
+
+    for name in ("class_top_scorers", "class_bottom_scorers", "class_stats", "overall_stats"):
+        plan = getattr(exam, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan, name
