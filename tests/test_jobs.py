@@ -79,7 +79,7 @@ def test_line_endings_and_bom(spark, scratch):
     src = os.path.join(scratch, "input")
     os.makedirs(src)
     with open(os.path.join(src, "file1.txt"), "w", encoding="utf-8", newline="") as f:
-        f.write("﻿201501060101 AB 90\r\n201501060102 CD 80\r\n\r\n201501060103 EF 70")
+        f.write("\ufeff201501060101 AB 90\r\n201501060102 CD 80\r\n\r\n201501060103 EF 70")
     out = os.path.join(scratch, "output")
     jobs.run_statistics(spark, src, out)
     assert _folder_text(out) == "01\tclass01,max:201501060101 AB:90,min:201501060103 EF:70,avg:80\n"

@@ -36,11 +36,11 @@ STATUS_CASES = [
     ("201501060101 Ann Lee 90", "bad_score"),
     ("201501060101 AB 2147483648", "bad_score"),
     ("201501060101 AB 2147483647", "out_of_range"),
-    ("201501060101 AB ９０", "bad_score"),
-    ("﻿201501060101 AB 90", "ok"),
+    ("201501060101 AB \uff19\uff10", "bad_score"),
+    ("\ufeff201501060101 AB 90", "ok"),
     ("201501060101 AB 90\r", "ok"),
     ("201501060101 AB 90\r\r", "bad_score"),
-    ("201501060101 AB 90", "missing_field"),
+    ("201501060101\u00a0AB 90", "missing_field"),
 ]
 
 T0 = dt.datetime(2024, 1, 8)
