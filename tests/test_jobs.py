@@ -139,3 +139,20 @@ def test_jobs_match_sql(spark, sf_mid, name):
 def test_jobs_match_sql_on_odd_rows(spark, odd, name):
     df = getattr(job_queries, name)(spark, odd)
     assert_same(df, odd, getattr(job_queries_sql, name.upper()))
+
+
+def test_redelivery_in_its_own_folder_replaces_the_copy(spark, scratch):
+    import time
+
+    from markbook.operators.records import current_copies
+    from markbook.sources.files import scan_score_files
+
+    for delivery, score in (("d1", 50), ("d2", 70)):
+        folder = os.path.join(scratch, "landing", delivery, "2024", "0001")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "file1.txt"), "w") as f:
+            f.write(f"201501060101 AB {score}\n")
+        time.sleep(1.1)
+    lines = scan_score_files(spark, os.path.join(scratch, "landing"), strip_levels=1)
+    rows = current_copies(lines).select("value", "source_file").collect()
+    assert [tuple(r) for r in rows] == [("201501060101 AB 70", "2024/0001/file1.txt")]
