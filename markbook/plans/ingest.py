@@ -111,6 +111,7 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
         write_partitions(new_rows, folder, partitions)
         return [tuple(r) for r in new_rows.select(*partitions).distinct().collect()]
     existing = read_partitioned(spark, folder, new_rows.schema)
+    # At most the table's bucket count (MAX_BUCKETS) rows: safe to broadcast.
     buckets = incoming.select("file_bucket").distinct()
     in_buckets = existing.join(F.broadcast(buckets), "file_bucket", "left_semi")
     files = incoming.select("source_file")
@@ -120,6 +121,7 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
     ]
     if not affected:
         return []
+    # The partition keys the batch touches, already gathered above: small by construction.
     affected_df = spark.createDataFrame(affected, new_rows.select(*partitions).schema)
     kept = join_summary(in_buckets.join(F.broadcast(affected_df), partitions, "left_semi"), files,
                         ["source_file"], how="left_anti")
