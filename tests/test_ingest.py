@@ -86,3 +86,8 @@ def test_two_loads_equal_one(spark, sf_small, scratch):
     ingest.load_score_lines(spark, lines.where(F.col("file_time").cast("long") <= cut), two, n_buckets=8)
     ingest.load_score_lines(spark, lines, two, n_buckets=8)
     assert _table_rows(spark, one) == _table_rows(spark, two)
+
+
+def test_ingest_matches_sql_on_odd_rows(spark, odd):
+    df = job_queries.ingest_score_files(spark, odd)
+    assert_same(df, odd, job_queries_sql.INGEST_SCORE_FILES)

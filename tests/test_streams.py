@@ -100,3 +100,9 @@ def test_daily_counts_survive_a_restart(spark, sf_small, scratch):
     ordered.where(F.col("__pos") >= cut).drop("__pos").coalesce(1).write.mode("append").parquet(landing)
     daily.run(daily.start_running(exam_score_stream(spark, landing, max_files=1), result, ckpt))
     assert_same(daily.read_result(spark, result), sf_small, stream_queries_sql.STREAM_DAILY_CLASS_COUNTS)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    df = getattr(stream_queries, name)(spark, odd)
+    assert_same(df, odd, getattr(stream_queries_sql, name.upper()))
