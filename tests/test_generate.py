@@ -45,3 +45,26 @@ def test_written_files_feed_the_statistics_job(spark, scratch):
     lines = jobs.written_reports(spark, jobs.STATISTICS, out).where(F.col("report") == "out").collect()
     assert [r["line"].split("\t")[0] for r in sorted(lines, key=lambda r: r["line_no"])] == \
         ["01", "02", "03", "04", "05"]
+
+
+def test_generated_files_land_whole(spark, scratch):
+    from collections import Counter
+
+    from markbook.plans import ingest
+
+    scores = generate_scores(spark, n_classes=6, class_size=40, seed=11)
+    src = os.path.join(scratch, "files")
+    write_score_files(scores, src)
+    table = os.path.join(scratch, "landed")
+    ingest.ingest_score_files(spark, src, table)
+    landed = Counter(tuple(r) for r in ingest.landed_rows(spark, table).select(
+        "student_id", "name", "score", "class_id").collect())
+    assert landed == Counter(tuple(r) for r in scores.collect())
+    # Landing the same folder again changes nothing.
+    ingest.ingest_score_files(spark, src, table)
+    assert ingest.landed_rows(spark, table).count() == 240
+
+
+def test_job_command_line_usage():
+    assert jobs.main(["unknown", "a", "b"]) == 2
+    assert jobs.main(["statistics"]) == 2
