@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving score files and exam records."""
