@@ -10,6 +10,8 @@ execution splits skewed keys.
 
 from __future__ import annotations
 
+import threading
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -20,9 +22,34 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def summaries_released():
+    """Release, when the block ends, the summaries materialised inside it.
+
+    Jobs that write their results inside the block (a load, a merge, one
+    micro-batch) use it so that a long-running stream does not keep one cached
+    summary per batch.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append([])
+    try:
+        yield
+    finally:
+        for df in stack.pop():
+            df.unpersist()
+
+
 def sized(summary: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialise ``summary`` and mark it for broadcast if its row count is small."""
     summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(summary)
     if summary.count() <= broadcast_rows:
         return F.broadcast(summary)
     return summary

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators import records
-from markbook.operators.joins import join_summary
+from markbook.operators.joins import join_summary, summaries_released
 from markbook.schemas import LANDED_SCORES
 from markbook.sources.fs import exists, has_data
 from markbook.sources.partitioned import read_partitioned, rewrite_partitions, write_partitions
@@ -188,4 +188,5 @@ def ingest_score_files(spark: SparkSession, src: str, table: str) -> None:
     """Land every score file under the folder ``src`` into ``table``."""
     from markbook.sources.files import scan_score_files
 
-    load_score_lines(spark, scan_score_files(spark, src), table)
+    with summaries_released():
+        load_score_lines(spark, scan_score_files(spark, src), table)

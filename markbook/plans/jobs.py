@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from markbook.operators import grades, records, reports, rollups, stats
+from markbook.operators.joins import summaries_released
 from markbook.sources import files
 from markbook.functions.text import id_class, score_value
 from markbook.sources.fs import exists, fresh_dir, is_complete
@@ -121,6 +122,11 @@ def _parse_once(spark: SparkSession, lines: DataFrame) -> str:
 
 
 def _first_stage(spark: SparkSession, job: ReportJob, lines: DataFrame, folder: str, mode: str) -> None:
+    with summaries_released():
+        _first_stage_in_scope(spark, job, lines, folder, mode)
+
+
+def _first_stage_in_scope(spark: SparkSession, job: ReportJob, lines: DataFrame, folder: str, mode: str) -> None:
     parsed_path = _parse_once(spark, lines)
     parsed = spark.read.schema(PARSED).parquet(parsed_path)
     recs = parsed.where(F.col("kind") == "record").select("student_id", "name", "score", "class_id")
@@ -138,7 +144,8 @@ def _first_stage(spark: SparkSession, job: ReportJob, lines: DataFrame, folder:
 
 def _second_stage(spark: SparkSession, job: ReportJob, class_folder: str, folder: str, mode: str) -> None:
     stage = spark.read.parquet(f"{class_folder}/{STAGE}")
-    files.write_report(job.overall_report(stage), folder, mode=mode)
+    with summaries_released():
+        files.write_report(job.overall_report(stage), folder, mode=mode)
 
 
 def run(spark: SparkSession, job: ReportJob, lines: DataFrame, out: str) -> None:

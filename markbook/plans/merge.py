@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from markbook.operators import rollups, stats
+from markbook.operators.joins import summaries_released
 from markbook.schemas import CLASS_STATS_COLUMNS, HOLDERS
 from markbook.sources.fs import exists
 from markbook.sources.partitioned import read_partitioned, rewrite_partitions
@@ -44,6 +45,11 @@ def class_key(class_id) -> F.Column:
 
 def merge_days(spark: SparkSession, rows: DataFrame, store: str) -> None:
     """Merge exam records of one or more whole UTC days into ``store``."""
+    with summaries_released():
+        _merge_days(spark, rows, store)
+
+
+def _merge_days(spark: SparkSession, rows: DataFrame, store: str) -> None:
     rows = rows.withColumn("day", utc_day(F.col("recorded_at"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = [r["day"] for r in rows.select("day").distinct().collect()]

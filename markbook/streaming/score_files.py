@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from markbook.operators import grades, rollups, stats
+from markbook.operators.joins import summaries_released
 from markbook.plans import ingest
 from markbook.schemas import BAND_COLUMNS, HOLDERS
 from markbook.sources.partitioned import read_partitioned, rewrite_partitions
@@ -92,14 +93,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, outputs=OUTP
         derived["file_grades"] = file_grades
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changed = ingest.load_score_lines(spark, batch, f"{root}/landed", n_buckets, derived,
-                                          keep_rows="rows" in outputs)
+        with summaries_released():
+            changed = ingest.load_score_lines(spark, batch, f"{root}/landed", n_buckets, derived,
+                                              keep_rows="rows" in outputs)
+            if "stats" in outputs:
+                _refresh(spark, root, "file_stats", "class_stats", _combine_stats, changed)
+            if "grades" in outputs:
+                _refresh(spark, root, "file_grades", "class_grades", _combine_grades, changed)
     finally:
         batch.unpersist()
-    if "stats" in outputs:
-        _refresh(spark, root, "file_stats", "class_stats", _combine_stats, changed)
-    if "grades" in outputs:
-        _refresh(spark, root, "file_grades", "class_grades", _combine_grades, changed)
 
 
 def start(stream: DataFrame, root: str, checkpoint: str, outputs=OUTPUTS, available_now: bool = True,
