@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import embedding_links, simhash
+from markbook.llm import decontaminate, embedding_links, quality, simhash, toxicity
+from markbook.llm.labels import hash_remainder
 from markbook.sources.tables import read_table
 
 
@@ -20,3 +21,41 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Links and components among the embeddings of each label at a cosine of 0.98 or more."""
     return embedding_links.near_duplicate_vectors(read_table(spark, base, "embeddings"))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie in a ten-word passage of a benchmark item."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = decontaminate.benchmark_passages(docs, read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", "passages.n_words",
+        F.size("passages.hit_words").cast("long").alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.size("passages.hit_words") > 0).alias("contaminated"),
+    )
+
+
+# Scores from here on count as label 1.
+LABEL_THRESHOLD = 0.3
+
+
+def _scored(spark: SparkSession, base: str, fit, label: str, folds: int, held_out: int) -> DataFrame:
+    """Fit to the labelled documents outside one fold, and score all documents."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    labels = read_table(spark, base, "labels").select("doc_id", F.col(label).alias("label"))
+    held = F.coalesce(hash_remainder("doc_id", folds) == held_out, F.lit(False))
+    model = fit(docs.join(labels.where("label is not null"), "doc_id").where(~held))
+    return docs.select(
+        "doc_id", held.alias("held_out"), model.probability(F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= LABEL_THRESHOLD).cast("int"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from four fifths of the labels."""
+    return _scored(spark, base, quality.fit, "quality", 5, 0)
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is toxic, learned from three quarters of the labels."""
+    return _scored(spark, base, toxicity.fit, "toxic", 4, 2)
