@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import decontaminate, embedding_links, quality, simhash, toxicity
+from markbook.llm import decontaminate, embedding_links, packing, quality, simhash, token_files, toxicity
 from markbook.llm.labels import hash_remainder
+from markbook.sources.fs import fresh_dir
 from markbook.sources.tables import read_table
 
 
@@ -59,3 +62,33 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each document is toxic, learned from three quarters of the labels."""
     return _scored(spark, base, toxicity.fit, "toxic", 4, 2)
+
+
+def _tokenizer_file(name: str) -> str:
+    """A file in the folder of tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write every document's token ids to files, and say where each lies, from the files."""
+    path = fresh_dir(spark, "token_files")
+    token_files.write_token_files(
+        read_table(spark, base, "documents"), path, _tokenizer_file("word_bpe_49k.json"), end_id=2
+    )
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def _packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2048 tokens; digests stand for the ids."""
+    packed = packing.pack_documents(docs, _tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return packed.select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset",
+    )
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in training sequences of 2048 tokens."""
+    return _packed_pieces(read_table(spark, base, "documents"))
