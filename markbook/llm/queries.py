@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import decontaminate, embedding_links, packing, quality, simhash, token_files, toxicity
+from markbook.llm import decontaminate, embedding_links, language_model, packing, quality, simhash, token_files, toxicity
 from markbook.llm.labels import hash_remainder
 from markbook.sources.fs import fresh_dir
 from markbook.sources.tables import read_table
@@ -92,3 +92,14 @@ def _packed_pieces(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Place of every document, or piece of a long one, in training sequences of 2048 tokens."""
     return _packed_pieces(read_table(spark, base, "documents"))
+
+
+def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a model trained on nine tenths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held = F.coalesce(hash_remainder("doc_id", 10) == 0, F.lit(False))
+    model = language_model.train(docs.where(~held))
+    return docs.withColumn("scores", language_model.scores(model, F.col("text"))).select(
+        "doc_id", held.alias("held_out"), "scores.n_tokens", "scores.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "scores.base_score", "scores.score",
+    )
