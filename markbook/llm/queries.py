@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import decontaminate, embedding_links, language_model, packing, quality, simhash, token_files, toxicity
+from markbook.llm import decontaminate, embedding_links, language_model, packing, pseudonyms, quality, simhash, token_files, toxicity
 from markbook.llm.labels import hash_remainder
 from markbook.sources.fs import fresh_dir
 from markbook.sources.tables import read_table
@@ -43,25 +44,39 @@ def benchmark_passages_in_documents(spark: SparkSession, base: str) -> DataFrame
 LABEL_THRESHOLD = 0.3
 
 
-def _scored(spark: SparkSession, base: str, fit, label: str, folds: int, held_out: int) -> DataFrame:
-    """Fit to the labelled documents outside one fold, and score all documents."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
+def _held_out(folds: int, fold: int) -> Column:
+    """True for documents of one fold, which is kept out of training; false without an id."""
+    return F.coalesce(hash_remainder("doc_id", folds) == fold, F.lit(False))
+
+
+def _fit_labels(spark: SparkSession, base: str, docs: DataFrame, fit, label: str, held: Column):
+    """Fit a model to the labelled documents that are not held out."""
     labels = read_table(spark, base, "labels").select("doc_id", F.col(label).alias("label"))
-    held = F.coalesce(hash_remainder("doc_id", folds) == held_out, F.lit(False))
-    model = fit(docs.join(labels.where("label is not null"), "doc_id").where(~held))
+    docs = docs.select("doc_id", "text").where(~held)
+    return fit(docs.join(labels.where("label is not null"), "doc_id"))
+
+
+def quality_model(spark: SparkSession, base: str, docs: DataFrame) -> quality.Model:
+    """The quality classifier, learned from four fifths of the labels."""
+    return _fit_labels(spark, base, docs, quality.fit, "quality", _held_out(5, 0))
+
+
+def _scored(docs: DataFrame, model, held: Column) -> DataFrame:
     return docs.select(
         "doc_id", held.alias("held_out"), model.probability(F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= LABEL_THRESHOLD).cast("int"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Probability that each document is of good quality, learned from four fifths of the labels."""
-    return _scored(spark, base, quality.fit, "quality", 5, 0)
+    """Probability that each document is of good quality."""
+    docs = read_table(spark, base, "documents")
+    return _scored(docs, quality_model(spark, base, docs), _held_out(5, 0))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each document is toxic, learned from three quarters of the labels."""
-    return _scored(spark, base, toxicity.fit, "toxic", 4, 2)
+    docs, held = read_table(spark, base, "documents"), _held_out(4, 2)
+    return _scored(docs, _fit_labels(spark, base, docs, toxicity.fit, "toxic", held), held)
 
 
 def _tokenizer_file(name: str) -> str:
@@ -80,7 +95,7 @@ def document_token_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 tokens; digests stand for the ids."""
     packed = packing.pack_documents(docs, _tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return packed.select(
@@ -91,15 +106,27 @@ def _packed_pieces(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Place of every document, or piece of a long one, in training sequences of 2048 tokens."""
-    return _packed_pieces(read_table(spark, base, "documents"))
+    return packed_pieces(read_table(spark, base, "documents"))
 
 
 def document_language_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log10 probability of every document under a model trained on nine tenths of them."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    held = F.coalesce(hash_remainder("doc_id", 10) == 0, F.lit(False))
+    held = _held_out(10, 0)
     model = language_model.train(docs.where(~held))
     return docs.withColumn("scores", language_model.scores(model, F.col("text"))).select(
         "doc_id", held.alias("held_out"), "scores.n_tokens", "scores.n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "scores.base_score", "scores.score",
     )
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in the session's ``spark.markbook.pseudonymKey``, or a new one that nobody keeps."""
+    return spark.conf.get("spark.markbook.pseudonymKey", secrets.token_hex(32)).encode()
+
+
+def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal values, and how many it had."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = pseudonyms.pseudonyms(F.col("text"), pseudonym_key(spark))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
