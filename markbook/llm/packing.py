@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.store import stored
-from markbook.llm.tokens import row_slices, text_encoder
+from markbook.llm.tokens import text_encoder
 
 # Tokens that one task packs together.
 POOL_TOKENS = 1 << 23
@@ -98,14 +98,12 @@ def _pack_texts(tokenizer_file: str, end_id: int, limits: Limits):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
-            doc_ids, texts = (column.to_pylist() for column in batch.columns)
-            for first, end in row_slices(texts):
-                for doc_id, ids in zip(doc_ids[first:end], encoder.encode(texts[first:end])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    # a first piece of what is over, then whole sequences
-                    cuts = [0, *range(len(ids) % limits.tokens or limits.tokens, len(ids) + 1, limits.tokens)]
-                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        yield doc_id, piece, a, ids[a:b].tobytes()
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                # a first piece of what is over, then whole sequences
+                cuts = [0, *range(len(ids) % limits.tokens or limits.tokens, len(ids) + 1, limits.tokens)]
+                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    yield doc_id, piece, a, ids[a:b].tobytes()
 
     return lambda batches: _pools(pieces(batches), limits, 0)
 

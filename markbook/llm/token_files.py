@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from markbook.llm.tokens import row_slices, text_encoder
+from markbook.llm.tokens import text_encoder
 
 # Tokens in a block, and a document more at most.
 BLOCK_TOKENS = 1 << 20
@@ -142,15 +142,13 @@ def _write_blocks(tokenizer_file: str, end_id: int):
         encoder = text_encoder(tokenizer_file)
         number, doc_ids, ids, size = 0, [], [], 0
         for batch in batches:
-            own_ids, texts = (column.to_pylist() for column in batch.columns)
-            for first, end in row_slices(texts):
-                for doc_id, own in zip(own_ids[first:end], encoder.encode(texts[first:end])):
-                    doc_ids.append(doc_id)
-                    ids.append(np.append(own, np.uint32(end_id)))
-                    size += len(ids[-1])
-                    if size >= BLOCK_TOKENS:
-                        yield block(number, doc_ids, ids)
-                        number, doc_ids, ids, size = number + 1, [], [], 0
+            for doc_id, own in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                doc_ids.append(doc_id)
+                ids.append(np.append(own, np.uint32(end_id)))
+                size += len(ids[-1])
+                if size >= BLOCK_TOKENS:
+                    yield block(number, doc_ids, ids)
+                    number, doc_ids, ids, size = number + 1, [], [], 0
         if ids:
             yield block(number, doc_ids, ids)
 

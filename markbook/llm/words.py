@@ -70,22 +70,24 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:
-    """The words of the texts that ``bounds`` marks in ``data``.
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``values``, which are above zero: a polynomial read off running sums."""
+    up, down = _powers(1 << int(max(len(values), SLICE_BYTES)).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start])
 
-    A word's hash is a polynomial of its folded bytes, read off running sums.
-    """
+
+def words_of(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:
+    """The words of the texts that ``bounds`` marks in ``data``, with bytes folded by ``table``."""
     folded = table[data]
     inside = np.r_[False, folded != 0, False]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
-    up, down = _powers(1 << int(max(len(data), SLICE_BYTES)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(folded * up[: len(data)], out=sums[1:])
     row = np.searchsorted(bounds, start, "right") - 1
-    return Words(row, start, end, mixed((sums[end] - sums[start]) * down[start]))
+    return Words(row, start, end, span_hashes(folded, start, end))
 
 
 def word_hash(word: str, table: np.ndarray) -> int:
