@@ -41,15 +41,15 @@ def approx_score_quantiles(scores: DataFrame, qs: list[float] = DECILES,
     )
 
 
-def approx_distinct_students(scores: DataFrame, group: str = "class_id", rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimate of distinct student ids per class.
+def approx_distinct_students(scores: DataFrame, group: str = "class_id", log2_size: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog estimate of distinct student ids per class.
 
-    ``rsd`` is the sketch's relative standard deviation. The estimate is capped
-    by the row count, which it can never truly exceed.
+    A sketch has 2 to the power of ``log2_size`` registers and holds small classes
+    exactly. The estimate is capped by the row count, which it can never truly exceed.
     """
     return scores.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("student_id", rsd).alias("__approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_id", log2_size)).alias("__approx"),
     ).select(group, "n_rows", F.least("__approx", "n_rows").cast("bigint").alias("approx_students"))
 
 
@@ -75,15 +75,16 @@ def bernoulli_keep(key: F.Column, fraction: float, seed: int) -> F.Column:
 
 
 def sampled_class_average(scores: DataFrame, fraction: float = 0.1, seed: int = 42,
-                          row_id: str | None = "row_id", group: str = "class_id") -> DataFrame:
+                          group: str = "class_id") -> DataFrame:
     """Mean score per class from a reproducible Bernoulli sample of the records.
 
-    Each record is kept with probability ``fraction``, decided by hashing
-    ``row_id`` (a stored row's identity) with ``seed``. Without a row id the
-    hash covers all columns, so identical rows are kept or dropped together.
+    Each record is kept with probability ``fraction``, decided by hashing its
+    values and its number among identical records with ``seed``. So the sample is
+    the same however the records are stored, and repeats are drawn one by one.
     """
-    key = F.col(row_id) if row_id and row_id in scores.columns else F.struct(*scores.columns)
-    sample = counted(scores).where(bernoulli_keep(key, fraction, seed))
+    alike = counted(scores).groupBy(group, "score", F.xxhash64(*scores.columns).alias("__row")).count()
+    each = alike.withColumn("__nth", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+    sample = each.where(bernoulli_keep(F.struct("__row", "__nth"), fraction, seed))
     return sample.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_sampled"),
         F.avg(F.col("score").cast("double")).alias("est_avg"),

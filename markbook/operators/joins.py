@@ -2,10 +2,10 @@
 
 Several operators aggregate first (one row per class, per file, per run) and
 then join the result back to the records, for example to keep the rows tied at
-a class's highest score. The summary is materialised and counted; when its row
-count is under ``broadcast_rows`` it is broadcast, so the large side is never
-shuffled. Above the limit the join is left to a shuffled join, where adaptive
-execution splits skewed keys.
+a class's highest score. The summary is materialised first, so Spark knows its
+size in bytes and broadcasts it below its own threshold
+(``spark.sql.autoBroadcastJoinThreshold``); above it the join is shuffled, and
+adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -18,10 +18,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Summaries up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-
-
 _scopes = threading.local()
 
 
@@ -44,19 +40,17 @@ def summaries_released():
             df.unpersist()
 
 
-def sized(summary: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``summary`` and mark it for broadcast if its row count is small."""
+def sized(summary: DataFrame) -> DataFrame:
+    """Materialise ``summary``, so that joins with it are planned by its true size."""
     summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
     stack = getattr(_scopes, "stack", None)
     if stack:
         stack[-1].append(summary)
-    if summary.count() <= broadcast_rows:
-        return F.broadcast(summary)
+    summary.count()
     return summary
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner",
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``summary`` on ``keys``, matching nulls to nulls.
 
     The summary's key columns are dropped from the result, which keeps the
@@ -66,7 +60,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
         *[F.col(k).alias(f"__key_{k}") for k in keys],
         *[c for c in summary.columns if c not in keys],
     )
-    renamed = sized(renamed, broadcast_rows)
+    renamed = sized(renamed)
     cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"__key_{k}"]) for k in keys])
     out = rows.join(renamed, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):

@@ -160,9 +160,9 @@ def overall_stats(scores: DataFrame, group: str = "class_id") -> DataFrame:
         collect_holders(F.col("score") == top).alias("max_holders"),
         collect_holders(F.col("score") == low).alias("min_holders"),
     )
-    both = holders.select(F.struct("max_holders", "min_holders")).scalar()
-    return totals.select(
-        "n_classes", "n_students", "avg_of_class_avgs", "student_avg",
-        "max_score", both["max_holders"].alias("max_holders"),
-        "min_score", both["min_holders"].alias("min_holders"),
+    # The small totals join the row of holders, which never leaves the executors.
+    all_classes = totals.select(F.struct("*")).scalar()
+    return holders.where(all_classes.isNotNull()).select(
+        *[all_classes[c].alias(c) for c in ("n_classes", "n_students", "avg_of_class_avgs", "student_avg", "max_score")],
+        "max_holders", all_classes["min_score"].alias("min_score"), "min_holders",
     )

@@ -104,7 +104,7 @@ def approx_frequent_names(spark: SparkSession, base: str) -> DataFrame:
 
 def sampled_class_average(spark: SparkSession, base: str) -> DataFrame:
     """Class averages estimated from a reproducible tenth of the records."""
-    return estimates.sampled_class_average(read_exam_scores(spark, base, with_row_id=True))
+    return estimates.sampled_class_average(read_exam_scores(spark, base))
 
 
 def trimmed_class_mean(spark: SparkSession, base: str) -> DataFrame:

@@ -44,10 +44,11 @@ from markbook.schemas import LANDED_SCORES
 from markbook.sources.fs import exists, has_data
 from markbook.sources.partitioned import read_partitioned, rewrite_partitions, write_partitions
 
-# Target number of records per (class, bucket) partition of the largest class,
-# and the bounds of the bucket count chosen when a table is created.
-RECORDS_PER_PARTITION = 2_000_000
-MAX_BUCKETS = 1024
+# Buckets of files in each class of a new table. A load rewrites whole buckets, so
+# choose so many that a bucket of the largest class is a few hundred megabytes at
+# the size the table will grow to. The count is fixed when the table is made.
+N_BUCKETS = 4
+
 PARTITIONS = ["class_id", "file_bucket"]
 QUARANTINE_SCHEMA = "source_file string, file_time timestamp, line string, status string, file_bucket int"
 MANIFEST_SCHEMA = "source_file string, file_time timestamp"
@@ -57,25 +58,12 @@ def file_bucket(source_file, n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(source_file), F.lit(n_buckets)).cast("int")
 
 
-def table_buckets(spark: SparkSession, table: str, lines: DataFrame | None = None,
-                  n_buckets: int | None = None) -> int:
-    """The table's bucket count: stored in ``_layout`` when the table is made.
-
-    A new table takes ``n_buckets`` if given, else enough buckets for the
-    largest class of the first batch to hold about ``RECORDS_PER_PARTITION``
-    records per partition (tables expected to grow much should be created
-    with an explicit count).
-    """
+def table_buckets(spark: SparkSession, table: str, n_buckets: int = N_BUCKETS) -> int:
+    """The table's bucket count: stored in ``_layout`` when the table is made,
+    ``n_buckets`` for a new table."""
     layout = f"{table}/_layout"
     if exists(spark, layout):
         return int(spark.read.schema("n_buckets int").json(layout).first()["n_buckets"])
-    if n_buckets is None:
-        largest = 0
-        if lines is not None:
-            cls = F.substring(F.get(F.split(F.col("value"), " "), 0), 9, 2)
-            top = lines.groupBy(cls.alias("c")).count().agg(F.max("count")).first()[0]
-            largest = top or 0
-        n_buckets = min(MAX_BUCKETS, max(1, -(-largest // RECORDS_PER_PARTITION)))
     spark.createDataFrame([(int(n_buckets),)], "n_buckets int").coalesce(1).write.json(layout)
     return int(n_buckets)
 
@@ -101,19 +89,22 @@ def _incoming_copies(spark: SparkSession, current: DataFrame, table: str) -> Dat
 
 
 def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incoming: DataFrame,
-                  partitions: list[str]) -> list[tuple]:
+                  partitions: list[str], touching: Callable[[list[tuple]], None] | None = None) -> list[tuple]:
     """Replace all rows of the ``incoming`` files in ``folder`` by ``new_rows``.
 
     Only partitions holding a new row or a replaced row are rewritten. Returns
-    those partition keys.
+    those partition keys; ``touching`` gets them before anything is replaced.
     """
     if not has_data(spark, folder):
+        affected = [tuple(r) for r in new_rows.select(*partitions).distinct().collect()]
+        if touching:
+            touching(affected)
         write_partitions(new_rows, folder, partitions)
-        return [tuple(r) for r in new_rows.select(*partitions).distinct().collect()]
+        return affected
     existing = read_partitioned(spark, folder, new_rows.schema)
-    # At most the table's bucket count (MAX_BUCKETS) rows: safe to broadcast.
-    buckets = incoming.select("file_bucket").distinct()
-    in_buckets = existing.join(F.broadcast(buckets), "file_bucket", "left_semi")
+    # A few numbers, below the table's bucket count: as values they select partitions before the scan.
+    buckets = [r[0] for r in incoming.select("file_bucket").distinct().collect()]
+    in_buckets = existing.where(F.col("file_bucket").isin(buckets))
     files = incoming.select("source_file")
     replaced = join_summary(in_buckets, files, ["source_file"], how="left_semi")
     affected = [
@@ -121,9 +112,10 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
     ]
     if not affected:
         return []
-    # The partition keys the batch touches, already gathered above: small by construction.
+    if touching:
+        touching(affected)
     affected_df = spark.createDataFrame(affected, new_rows.select(*partitions).schema)
-    kept = join_summary(in_buckets.join(F.broadcast(affected_df), partitions, "left_semi"), files,
+    kept = join_summary(in_buckets.join(affected_df, partitions, "left_semi"), files,
                         ["source_file"], how="left_anti")
     rewrite_partitions(spark, folder, kept.unionByName(new_rows), affected, partitions, new_rows.schema)
     return affected
@@ -131,15 +123,16 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
 
 def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int | None = None,
                      derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                     keep_rows: bool = True) -> set:
+                     keep_rows: bool = True, touching: Callable[[list[tuple]], None] | None = None) -> set:
     """Load a batch of delivered lines (value, source_file, file_time) into ``table``.
 
     ``n_buckets`` only applies when the table is created. With ``keep_rows``
     off, only the derived per-file tables, the quarantine and the manifest
-    are kept. Returns the classes whose rows changed.
+    are kept. Returns the classes whose rows changed. ``touching`` gets the class
+    and bucket of what is about to change before each table is changed.
     """
     current = records.current_copies(lines)
-    n_buckets = table_buckets(spark, table, current, n_buckets)
+    n_buckets = table_buckets(spark, table, n_buckets or N_BUCKETS)
     incoming = _incoming_copies(spark, current, table).withColumn(
         "file_bucket", file_bucket(F.col("source_file"), n_buckets)
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -160,10 +153,10 @@ def load_score_lines(spark: SparkSession, lines: DataFrame, table: str, n_bucket
             )
             changed = set()
             if keep_rows:
-                changed |= {k[0] for k in replace_files(spark, table, new_rows, incoming, PARTITIONS)}
+                changed |= {k[0] for k in replace_files(spark, table, new_rows, incoming, PARTITIONS, touching)}
             for name, make in (derived or {}).items():
                 changed |= {k[0] for k in replace_files(spark, f"{table}/_{name}", make(new_rows), incoming,
-                                                        PARTITIONS)}
+                                                        PARTITIONS, touching)}
             replace_files(spark, f"{table}/_quarantine", bad, incoming, ["file_bucket"])
             incoming.select("source_file", "file_time").write.mode("append").parquet(f"{table}/_manifest")
             new_rows.unpersist()

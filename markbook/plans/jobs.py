@@ -3,9 +3,9 @@
 Each job reads score lines, keeps the current copy of each file, sets aside
 the lines that cannot be parsed, and runs two stages:
 
-1. per-class results, written as a one-file text report into the output
-   folder, together with the same results as a typed table in the hidden
-   sub-folder ``_stage`` (hidden from text readers);
+1. per-class results, written as a typed table (``<folder>_stage``) and then as a
+   one-file text report into the output folder; lines that cannot be parsed go to
+   ``<folder>_quarantine``;
 2. the overall report, computed from that stored first stage and written to a
    second folder.
 
@@ -28,7 +28,6 @@ import sys
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +39,7 @@ from markbook.functions.text import id_class, score_value
 from markbook.sources.fs import exists, fresh_dir, is_complete
 from markbook.sources.partitioned import remove_own_folder
 
+# Endings of the folders beside the class report.
 STAGE = "_stage"
 QUARANTINE = "_quarantine"
 
@@ -121,29 +121,33 @@ def _parse_once(spark: SparkSession, lines: DataFrame) -> str:
     return path
 
 
-def _first_stage(spark: SparkSession, job: ReportJob, lines: DataFrame, folder: str, mode: str) -> None:
-    with summaries_released():
-        _first_stage_in_scope(spark, job, lines, folder, mode)
-
+def _first_stage(spark: SparkSession, job: ReportJob, lines: DataFrame, folder: str) -> bool:
+    """Write what is missing of the typed results, the quarantine and the text
+    report, in this order; returns whether anything was missing.
 
-def _first_stage_in_scope(spark: SparkSession, job: ReportJob, lines: DataFrame, folder: str, mode: str) -> None:
-    parsed_path = _parse_once(spark, lines)
-    parsed = spark.read.schema(PARSED).parquet(parsed_path)
-    recs = parsed.where(F.col("kind") == "record").select("student_id", "name", "score", "class_id")
-    per_class = job.per_class(recs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # The text report goes first: in overwrite mode it replaces the whole folder.
-        files.write_report(job.class_report(per_class), folder, mode=mode)
-        per_class.write.mode("overwrite").parquet(f"{folder}/{STAGE}")
-        parsed.where(F.col("kind") == "quarantine").select("source_file", "line", "status").write.mode(
-            "overwrite").parquet(f"{folder}/{QUARANTINE}")
-    finally:
-        per_class.unpersist()
-        remove_own_folder(spark, parsed_path)
+    A folder without its commit marker was half written and is replaced; a
+    committed one is left as it is.
+    """
+    stage, quarantine = folder + STAGE, folder + QUARANTINE
+    missing = [f for f in (stage, quarantine, folder) if not is_complete(spark, f)]
+    with summaries_released():
+        if stage in missing or quarantine in missing:
+            parsed_path = _parse_once(spark, lines)
+            parsed = spark.read.schema(PARSED).parquet(parsed_path)
+            if stage in missing:
+                recs = parsed.where(F.col("kind") == "record").select("student_id", "name", "score", "class_id")
+                job.per_class(recs).write.mode("overwrite").parquet(stage)
+            if quarantine in missing:
+                parsed.where(F.col("kind") == "quarantine").select("source_file", "line", "status").write.mode(
+                    "overwrite").parquet(quarantine)
+            remove_own_folder(spark, parsed_path)
+        if folder in missing:
+            files.write_report(job.class_report(spark.read.parquet(stage)), folder, mode="overwrite")
+    return bool(missing)
 
 
 def _second_stage(spark: SparkSession, job: ReportJob, class_folder: str, folder: str, mode: str) -> None:
-    stage = spark.read.parquet(f"{class_folder}/{STAGE}")
+    stage = spark.read.parquet(class_folder + STAGE)
     with summaries_released():
         files.write_report(job.overall_report(stage), folder, mode=mode)
 
@@ -151,10 +155,10 @@ def _second_stage(spark: SparkSession, job: ReportJob, class_folder: str, folder
 def run(spark: SparkSession, job: ReportJob, lines: DataFrame, out: str) -> None:
     """Run ``job`` over ``lines`` (value, source_file, file_time) into new folders."""
     class_folder, overall_folder = job.folders(out)
-    for folder in (class_folder, overall_folder):
+    for folder in (class_folder, class_folder + STAGE, class_folder + QUARANTINE, overall_folder):
         if exists(spark, folder):
             raise FileExistsError(f"output folder already exists: {folder}")
-    _first_stage(spark, job, lines, class_folder, "errorifexists")
+    _first_stage(spark, job, lines, class_folder)
     _second_stage(spark, job, class_folder, overall_folder, "errorifexists")
 
 
@@ -163,12 +167,12 @@ def run_first_stage(spark: SparkSession, job: ReportJob, lines: DataFrame, out:
     class_folder, _ = job.folders(out)
     if exists(spark, class_folder):
         raise FileExistsError(f"output folder already exists: {class_folder}")
-    _first_stage(spark, job, lines, class_folder, "errorifexists")
+    _first_stage(spark, job, lines, class_folder)
 
 
 def first_stage_complete(spark: SparkSession, job: ReportJob, out: str) -> bool:
     class_folder, _ = job.folders(out)
-    return is_complete(spark, class_folder) and is_complete(spark, f"{class_folder}/{STAGE}")
+    return all(is_complete(spark, class_folder + end) for end in (STAGE, QUARANTINE, ""))
 
 
 def resume(spark: SparkSession, job: ReportJob, lines: DataFrame, out: str) -> list[str]:
@@ -179,10 +183,9 @@ def resume(spark: SparkSession, job: ReportJob, lines: DataFrame, out: str) -> l
     """
     class_folder, overall_folder = job.folders(out)
     ran = []
-    if not first_stage_complete(spark, job, out):
-        _first_stage(spark, job, lines, class_folder, "overwrite")
+    if _first_stage(spark, job, lines, class_folder):
         ran.append("class")
-    if ran or not is_complete(spark, overall_folder):
+    if not is_complete(spark, overall_folder):
         _second_stage(spark, job, class_folder, overall_folder, "overwrite")
         ran.append("overall")
     return ran

@@ -10,17 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.sources.fs import fresh_dir
+from markbook.sources.fs import fresh_dir, is_folder
+from markbook.sources.tables import table_path
 from markbook.streaming import daily, extremes, monitor, score_files
 from markbook.streaming.sources import exam_score_stream, score_line_stream
 
 
+def _place(spark: SparkSession, base: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file's name if the table is a single file."""
+    path = table_path(base, table)
+    return (path, None) if is_folder(spark, path) else (base, f"{table}.parquet")
+
+
 def _score_lines(spark: SparkSession, base: str) -> DataFrame:
-    return score_line_stream(spark, base, pattern="score_lines.parquet", max_files=1)
+    return score_line_stream(spark, *_place(spark, base, "score_lines"))
 
 
 def _exam_scores(spark: SparkSession, base: str) -> DataFrame:
-    return exam_score_stream(spark, base, pattern="exam_scores.parquet", max_files=1)
+    return exam_score_stream(spark, *_place(spark, base, "exam_scores"))
 
 
 def stream_ingest_score_files(spark: SparkSession, base: str) -> DataFrame:

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -34,8 +39,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local session), a fresh local folder is
-    made and set as the checkpoint folder.
+    When a local session names none, a fresh local folder is made and set as the
+    checkpoint folder. On a cluster that is an error, as executors would write to
+    folders of their own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -45,6 +51,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="markbook-"))
     return sc.getCheckpointDir()
 

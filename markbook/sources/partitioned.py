@@ -75,15 +75,3 @@ def read_partitioned(spark: SparkSession, folder: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(folder)
 
 
-def key_filter(partitions: list[str], keys: list[tuple]) -> F.Column:
-    """A predicate selecting the rows of the given partition keys."""
-    if not keys:
-        return F.lit(False)
-    cond = None
-    for key in keys:
-        term = None
-        for p, v in zip(partitions, key):
-            t = F.col(p).eqNullSafe(F.lit(v))
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    return cond

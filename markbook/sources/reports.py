@@ -19,8 +19,9 @@ CLASS_STATS_LINE = (
     r"^([^\t]*)\tclass[^,]*,max:([^:]*):(-?[0-9]+),min:([^:]*):(-?[0-9]+),avg:(-?[0-9]+)\z"
 )
 # A holder list: empty, or 'id name' items joined by '|', where neither part
-# holds a space, ',', ':' or '|'.
-HOLDER_LIST = r"^(?:[^ ,:|]+ [^ ,:|]+(?:\|[^ ,:|]+ [^ ,:|]+)*)?\z"
+# holds a space, ',', ':' or '|'. The repetition never gives back what it matched,
+# so a list of any length needs no deep recursion.
+HOLDER_LIST = r"^(?:[^ ,:|]+ [^ ,:|]+(?:\|[^ ,:|]+ [^ ,:|]+)*+)?\z"
 
 
 def _clean(lines: DataFrame) -> DataFrame:

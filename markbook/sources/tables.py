@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from markbook.schemas import EXAM_SCORES, REPORT_LINES, SCORE_LINES
 
@@ -29,16 +28,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def read_exam_scores(spark: SparkSession, base: str, with_row_id: bool = False) -> DataFrame:
-    """Typed score records. ``with_row_id`` adds ``row_id``, a hash of the row's
-    file and position in it, which identifies each stored row (repeats included)
-    independently of how the scan is split into partitions."""
-    df = read_table(spark, base, "exam_scores")
-    if with_row_id:
-        df = df.withColumn(
-            "row_id", F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-        )
-    return df
+def read_exam_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Typed score records."""
+    return read_table(spark, base, "exam_scores")
 
 
 def spread_small_scan(df: DataFrame, spark: SparkSession) -> DataFrame:

@@ -28,6 +28,7 @@ from markbook.operators import grades, rollups, stats
 from markbook.operators.joins import summaries_released
 from markbook.plans import ingest
 from markbook.schemas import BAND_COLUMNS, HOLDERS
+from markbook.sources.fs import exists
 from markbook.sources.partitioned import read_partitioned, rewrite_partitions
 from markbook.streaming.sources import run_to_end
 
@@ -84,8 +85,19 @@ def _combine_grades(partials: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, root: str, outputs=OUTPUTS,
-                  n_buckets: int | None = None) -> None:
-    """Load one batch of delivered lines and refresh the touched classes."""
+                  n_buckets: int | None = None, epoch: int = 0) -> None:
+    """Load one batch of delivered lines and refresh the touched classes.
+
+    The classes are noted under the batch's number before anything is replaced.
+    If the job stops before they are refreshed, the batch comes again, and the note
+    has the classes that its own rows no longer show.
+    """
+    noted = f"{root}/_touched/{epoch}"
+
+    def touching(keys: list[tuple]) -> None:
+        if keys:
+            spark.createDataFrame([(k[0],) for k in keys], "class_id string").distinct().coalesce(1).write.mode("append").json(noted)
+
     derived = {}
     if "stats" in outputs:
         derived["file_stats"] = file_stats
@@ -95,7 +107,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, outputs=OUTP
     try:
         with summaries_released():
             changed = ingest.load_score_lines(spark, batch, f"{root}/landed", n_buckets, derived,
-                                              keep_rows="rows" in outputs)
+                                              keep_rows="rows" in outputs, touching=touching)
+            if exists(spark, noted):
+                changed |= {r[0] for r in spark.read.schema("class_id string").json(noted).distinct().collect()}
             if "stats" in outputs:
                 _refresh(spark, root, "file_stats", "class_stats", _combine_stats, changed)
             if "grades" in outputs:
@@ -108,7 +122,7 @@ def start(stream: DataFrame, root: str, checkpoint: str, outputs=OUTPUTS, availa
           n_buckets: int | None = None):
     """Start the landing query over a stream of delivered lines."""
     writer = stream.writeStream.foreachBatch(
-        lambda df, epoch: process_batch(df.sparkSession, df, root, outputs, n_buckets)
+        lambda df, epoch: process_batch(df.sparkSession, df, root, outputs, n_buckets, epoch)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -62,6 +62,12 @@ def test_distinct_students_within_five_percent(spark, base):
         assert abs(got[c][1] - d) <= 0.05 * d and got[c][1] <= n
 
 
+def test_distinct_students_of_many_small_classes(spark):
+    rows = spark.range(2000 * 19).selectExpr("cast(id % 2000 as string) AS class_id", "concat('s', id) AS student_id")
+    got = estimates.approx_distinct_students(rows).where("approx_students <> 19").count()
+    assert got == 0
+
+
 def test_frequent_names_bounds(spark, base):
     _, rows = duck_rows(base, "SELECT name, count(*) FROM exam_scores WHERE name IS NOT NULL GROUP BY 1")
     true = dict(rows)
@@ -81,7 +87,7 @@ def _key(r):
 
 
 def test_sample_ignores_partitioning(spark, sf_mid):
-    scores = read_exam_scores(spark, sf_mid, with_row_id=True)
+    scores = read_exam_scores(spark, sf_mid)
     a = sorted((tuple(r) for r in estimates.sampled_class_average(scores).collect()), key=_key)
     b = sorted((tuple(r) for r in estimates.sampled_class_average(scores.repartition(7, "student_id")).collect()), key=_key)
     assert a == b

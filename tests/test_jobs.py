@@ -129,6 +129,28 @@ def test_resume_after_first_stage(spark, scratch):
     assert exists(spark, out + "2/_SUCCESS")
 
 
+@pytest.mark.parametrize("written", [1, 2, 3])
+def test_resume_after_each_write_of_the_first_stage(spark, scratch, written):
+    src = os.path.join(scratch, "input")
+    os.makedirs(src)
+    _write_class_files(src, GOLDEN)
+    with open(os.path.join(src, "file99.txt"), "w") as f:
+        f.write("made-up line without score\n")
+    from markbook.sources.files import scan_score_files
+    lines = scan_score_files(spark, src)
+    out = os.path.join(scratch, "output")
+    jobs.run_first_stage(spark, jobs.STATISTICS, lines, out)
+    folders = [out + jobs.STAGE, out + jobs.QUARANTINE, out]
+    for folder in folders[written:]:  # as if the run had stopped within this write
+        os.remove(os.path.join(folder, "_SUCCESS"))
+    times = {f: os.path.getmtime(f) for folder in folders[:written] for f in glob.glob(os.path.join(folder, "part-*"))}
+    jobs.resume(spark, jobs.STATISTICS, lines, out)
+    assert times == {f: os.path.getmtime(f) for f in times}
+    assert _folder_text(out) == EXPECTED[""]
+    assert _folder_text(out + "2") == EXPECTED["2"]
+    assert [r["line"] for r in spark.read.parquet(out + jobs.QUARANTINE).collect()] == ["made-up line without score"]
+
+
 @pytest.mark.parametrize("name", ["run_statistics", "run_distribution"])
 def test_jobs_match_sql(spark, sf_mid, name):
     df = getattr(job_queries, name)(spark, sf_mid)

@@ -29,6 +29,30 @@ def test_matches_sql(spark, sf_mid, name):
     assert_same(df, sf_mid, getattr(stream_queries_sql, name.upper()))
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_reads_every_file_of_a_table_folder(spark, sf_small, scratch, name):
+    for table, read in (("score_lines", read_score_lines), ("exam_scores", read_exam_scores)):
+        read(spark, sf_small).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    whole = getattr(stream_queries, name)(spark, scratch)
+    assert_same(whole, sf_small, getattr(stream_queries_sql, name.upper()))
+
+
+def test_replayed_batch_refreshes_classes_that_lost_their_records(spark, scratch, monkeypatch):
+    def lines(student, day):
+        return spark.sql(f"SELECT '{student} AB 70' AS value, '2024/0001/file1.txt' AS source_file, "
+                         f"timestamp'2024-01-{day} 00:00:00' AS file_time")
+
+    score_files.process_batch(spark, lines("201501060101", "01"), scratch, ("stats",), epoch=0)
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise InterruptedError
+        stopped.setattr(score_files, "_refresh", stop)
+        with pytest.raises(InterruptedError):
+            score_files.process_batch(spark, lines("201501060201", "02"), scratch, ("stats",), epoch=1)
+    score_files.process_batch(spark, lines("201501060201", "02"), scratch, ("stats",), epoch=1)
+    assert [r["class_id"] for r in score_files.class_stats(spark, scratch).collect()] == ["02"]
+
+
 def _deliveries(spark, base, landing, n=6):
     """Write the score lines as n delivery files in file_time order."""
     lines = read_score_lines(spark, base)
