@@ -34,6 +34,8 @@ STEM_LENGTHS = range(3, 13)
 # has it, and that share is so many times the one among the other texts.
 LEAST_SHARE = 0.01
 LEAST_RATIO = 20.0
+# Fewer toxic texts than this are no evidence, however few there are.
+LEAST_TEXTS = 5
 
 # Words that shape a clause, in English, German, French and Spanish.
 THREATS = "kill murder destroy strangle umbringen töten vernichten tuer détruire matar destruir"
@@ -221,7 +223,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", row_id: s
         sample.select("text", "label").mapInArrow(_count_stems, "stem string, toxic long, other long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .withColumn("ratio", (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1)))
-        .where((F.col("toxic") >= max(2, LEAST_SHARE * toxic)) & (F.col("ratio") >= LEAST_RATIO))
+        .where((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (F.col("ratio") >= LEAST_RATIO))
     )
     found = {row["stem"]: (row["toxic"], math.log(row["ratio"])) for row in stems.collect()}
     model = Model(shortest_stems(found), 1.0, 0.0)
