@@ -7,9 +7,8 @@ says otherwise, only the current copy of each file name counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from markbook.operators import audit, grades, records, stats
+from markbook.operators import audit, grades, rankings, records, stats
 from markbook.sources.tables import read_score_lines
 
 
@@ -91,9 +90,9 @@ def grade_distribution_by_file(spark: SparkSession, base: str) -> DataFrame:
     return grades.class_grade_distribution(_records(spark, base), group="source_file")
 
 
-def scored_records(spark: SparkSession, base: str) -> DataFrame:
-    """Parsed current records with class and score, for the file-based jobs."""
-    return _records(spark, base).where(F.col("class_id").isNotNull())
+def student_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """Every record's place in its class and over all classes, ties sharing a place."""
+    return rankings.student_rankings(_records(spark, base))
 
 
 def score_changes_between_copies(spark: SparkSession, base: str) -> DataFrame:

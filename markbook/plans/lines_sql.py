@@ -176,3 +176,12 @@ SELECT year, unit, class_id, count(*)::BIGINT AS n_students, sum(score)::BIGINT
        max(score) AS max_score, min(score) AS min_score
 FROM u GROUP BY year, unit, class_id
 """
+
+# Every record with its place in its class and over all classes.
+STUDENT_RANKINGS = VALIDATED_LINES + """
+SELECT student_id, name, score, class_id,
+       rank() OVER (PARTITION BY class_id ORDER BY score DESC)::BIGINT AS class_rank,
+       count(*) OVER (PARTITION BY class_id)::BIGINT AS class_size,
+       rank() OVER (ORDER BY score DESC)::BIGINT AS overall_rank
+FROM rec
+"""

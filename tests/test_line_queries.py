@@ -24,6 +24,7 @@ NAMES = [
     "grade_distribution_by_file",
     "score_changes_between_copies",
     "class_stats_by_unit",
+    "student_rankings",
 ]
 
 
