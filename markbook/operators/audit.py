@@ -25,7 +25,7 @@ def misfiled_records(records: DataFrame) -> DataFrame:
     """
     fc = file_class(F.col("source_file"))
     cls = F.col("class_id")
-    wrong = ~cls.rlike(r"^[0-9]{2}\z") | (cls.cast("int") != F.col("file_class"))
+    wrong = ~cls.rlike(r"^[0-9]{2}\z") | (cls.try_cast("int") != F.col("file_class"))
     return (
         records.withColumn("file_class", fc)
         .where(wrong)
@@ -66,6 +66,11 @@ def _consecutive_copies(lines: DataFrame) -> DataFrame:
     return copies.withColumn("prev_time", F.lag("file_time").over(order)).where(F.col("prev_time").isNotNull())
 
 
+def _redelivered(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines of files that have come more than once."""
+    return join_summary(lines, pairs.select("source_file").distinct(), ["source_file"], how="left_semi")
+
+
 def _against_previous(per_copy: DataFrame, pairs: DataFrame, key: str, value: str, empty) -> DataFrame:
     """Put each copy's ``value`` per ``key`` beside the previous copy's.
 
@@ -92,8 +97,9 @@ def file_redelivery_changes(lines: DataFrame) -> DataFrame:
     Copies are compared as multisets of exact line text. Work is keyed by
     (file, copy, line text), so even a very large file spreads over many tasks.
     """
-    counts = lines.groupBy("source_file", "file_time", "value").agg(F.count(F.lit(1)).alias("n"))
-    both = _against_previous(counts, _consecutive_copies(lines), "value", "n", F.lit(0).cast("bigint"))
+    pairs = _consecutive_copies(lines)
+    counts = _redelivered(lines, pairs).groupBy("source_file", "file_time", "value").agg(F.count(F.lit(1)).alias("n"))
+    both = _against_previous(counts, pairs, "value", "n", F.lit(0).cast("bigint"))
     return both.select(
         "source_file", "file_time", "value",
         F.col("before").cast("bigint").alias("n_before"), F.col("after").cast("bigint").alias("n_after"),
@@ -121,12 +127,13 @@ def score_changes_between_copies(lines: DataFrame) -> DataFrame:
     """
     from markbook.operators.records import parse_scores
 
+    pairs = _consecutive_copies(lines)
     per_copy = (
-        parse_scores(lines)
+        parse_scores(_redelivered(lines, pairs))
         .groupBy("source_file", "file_time", "student_id")
         .agg(F.sort_array(F.collect_list("score")).alias("scores"))
     )
-    both = _against_previous(per_copy, _consecutive_copies(lines), "student_id", "scores",
+    both = _against_previous(per_copy, pairs, "student_id", "scores",
                              F.array().cast("array<int>"))
     return both.select(
         "source_file", "file_time", "student_id",

@@ -89,15 +89,12 @@ def report_line(report: DataFrame) -> F.Column:
 def numbered_class_lines(report: DataFrame) -> DataFrame:
     """``class_id, line_no, line`` for a per-class report, numbered in class order.
 
-    The numbering is one ordered pass over the report (one row per class), the
-    same single ordered stream a one-file report is written from.
+    A report has one row per class, so the keys alone give the order; the lines,
+    which can hold very many students, are not gathered for it.
     """
-    w = Window.orderBy(F.col("key"), report_line(report))
-    return report.select(
-        F.col("key").alias("class_id"),
-        F.row_number().over(w).cast("int").alias("line_no"),
-        report_line(report).alias("line"),
-    )
+    numbers = report.select("key").withColumn("line_no", F.row_number().over(Window.orderBy("key")).cast("int"))
+    lines = report.select("key", report_line(report).alias("line"))
+    return lines.join(numbers, "key").select(F.col("key").alias("class_id"), "line_no", "line")
 
 
 def numbered_lines(df: DataFrame, lines: list[F.Column], keys: list[str] | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ from markbook.operators import records
 from markbook.operators.joins import join_summary, summaries_released
 from markbook.schemas import LANDED_SCORES
 from markbook.sources.fs import exists, has_data
-from markbook.sources.partitioned import read_partitioned, rewrite_partitions, write_partitions
+from markbook.sources.partitioned import finish_rewrites, read_partitioned, rewrite_partitions, write_partitions
 
 # Buckets of files in each class of a new table. A load rewrites whole buckets, so
 # choose so many that a bucket of the largest class is a few hundred megabytes at
@@ -95,6 +95,7 @@ def replace_files(spark: SparkSession, folder: str, new_rows: DataFrame, incomin
     Only partitions holding a new row or a replaced row are rewritten. Returns
     those partition keys; ``touching`` gets them before anything is replaced.
     """
+    finish_rewrites(spark, folder, partitions, new_rows.schema)
     if not has_data(spark, folder):
         affected = [tuple(r) for r in new_rows.select(*partitions).distinct().collect()]
         if touching:

@@ -73,3 +73,9 @@ def has_data(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``; none if it does not exist."""
+    fs, p = _path(spark, path)
+    return [str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []

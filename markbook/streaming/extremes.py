@@ -4,8 +4,9 @@ date over the exam record stream.
 The state is a small table of the rows currently at either extreme, stored as
 one version per micro-batch (``state/batch_id=N``). Batch N reads the latest
 version before N, merges the batch's rows at the new extremes and writes
-version N, overwriting it if the batch is replayed after a failure. Holders
-stay rows of a table, so a large tie is never gathered into one record.
+version N, overwriting it if the batch is replayed after a failure. A running
+query removes the versions that it wrote itself once two later ones exist.
+Holders stay rows of a table, so a large tie is never gathered into one record.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from markbook.sources.fs import exists
+from markbook.sources.partitioned import remove_own_folder
 from markbook.streaming.sources import run_to_end
 
 STATE = T.StructType([
@@ -43,7 +45,8 @@ def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None
     return versions.where(F.col("batch_id") == last).select(*COLUMNS)
 
 
-def _merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def _merge_batch(batch: DataFrame, batch_id: int, root: str) -> bool:
+    """Write the version of this batch; false if there is nothing to write."""
     spark = batch.sparkSession
     scored = batch.where(F.col("score").isNotNull()).select("class_id", "student_id", "name", "score")
     prev = _previous(spark, root, batch_id)
@@ -65,17 +68,24 @@ def _merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         parts.append(prev.where(((F.col("extreme") == "max") & (F.col("score") == F.lit(hi)))
                                 | ((F.col("extreme") == "min") & (F.col("score") == F.lit(lo)))))
     if not parts:
-        return
+        return False
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     out.write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
+    return True
 
 
 def start(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _merge_batch(df, batch_id, root)).option(
-        "checkpointLocation", checkpoint
-    )
+    written = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if _merge_batch(batch, batch_id, root):
+            written.append(batch_id)
+        while len(written) > 2:
+            remove_own_folder(batch.sparkSession, f"{root}/state/batch_id={written.pop(0)}")
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
