@@ -7,6 +7,7 @@ checkpoint folder and returns the lines of the written reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.plans import jobs
 from markbook.sources.fs import fresh_dir
@@ -37,10 +38,18 @@ def ingest_score_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every day of exam records into a new stored class summary; the summary."""
+    """Merge the days of exam records into a new stored class summary, four months at a time.
+
+    The first months are merged again at the end, as after a repeated delivery,
+    which changes nothing.
+    """
     from markbook.plans import merge
     from markbook.sources.tables import read_exam_scores
+    from markbook.streaming.daily import utc_day
 
     store = fresh_dir(spark, "class-summary")
-    merge.merge_days(spark, read_exam_scores(spark, base), store)
+    rows = read_exam_scores(spark, base)
+    third = F.floor((F.month(utc_day(F.col("recorded_at"))) - 1) / 4)
+    for part in (0, 1, 2, 0):
+        merge.merge_days(spark, rows.where(third == part), store)
     return merge.summary(spark, store)
