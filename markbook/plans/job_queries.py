@@ -38,9 +38,9 @@ def ingest_score_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the days of exam records into a new stored class summary, four months at a time.
+    """Merge the days of exam records into a new stored class summary, half a year at a time.
 
-    The first months are merged again at the end, as after a repeated delivery,
+    The first half is merged again at the end, as after a repeated delivery,
     which changes nothing.
     """
     from markbook.plans import merge
@@ -49,7 +49,7 @@ def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
 
     store = fresh_dir(spark, "class-summary")
     rows = read_exam_scores(spark, base)
-    third = F.floor((F.month(utc_day(F.col("recorded_at"))) - 1) / 4)
-    for part in (0, 1, 2, 0):
-        merge.merge_days(spark, rows.where(third == part), store)
+    first_half = F.month(utc_day(F.col("recorded_at"))) <= 6
+    for days in (first_half, ~first_half, first_half):
+        merge.merge_days(spark, rows.where(days), store)
     return merge.summary(spark, store)
