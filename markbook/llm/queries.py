@@ -49,11 +49,20 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.coalesce(hash_remainder("doc_id", folds) == fold, F.lit(False))
 
 
+# Labelled documents that a classifier learns from: about so many at most, chosen by a hash of their ids.
+LABELLED_ROWS = 200_000
+
+
 def _fit_labels(spark: SparkSession, base: str, docs: DataFrame, fit, label: str, held: Column):
-    """Fit a model to the labelled documents that are not held out."""
-    labels = read_table(spark, base, "labels").select("doc_id", F.col(label).alias("label"))
+    """Fit a model to the labelled documents that are not held out.
+
+    The labels are few enough to be sent to every worker, so texts are never shuffled.
+    """
+    labels = read_table(spark, base, "labels").select("doc_id", F.col(label).alias("label")).dropna().distinct()
+    share = min(1.0, LABELLED_ROWS / max(1, labels.count()))
+    chosen = F.pmod(F.xxhash64(F.lit("labelled"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
     docs = docs.select("doc_id", "text").where(~held)
-    return fit(docs.join(labels.where("label is not null"), "doc_id"))
+    return fit(docs.join(F.broadcast(labels.where(chosen)), "doc_id"))
 
 
 def quality_model(spark: SparkSession, base: str, docs: DataFrame) -> quality.Model:
