@@ -36,6 +36,11 @@ LEAST_SHARE = 0.01
 LEAST_RATIO = 20.0
 # Fewer toxic texts than this are no evidence, however few there are.
 LEAST_TEXTS = 5
+# So many toxic texts, and this share of them, must have the insult and none that
+# outweighs it by so much.
+LEAST_LEFT = 2
+LEAST_SHARE_LEFT = 0.001
+MUCH_HEAVIER = 1.5
 
 # Words that shape a clause, in English, German, French and Spanish.
 THREATS = "kill murder destroy strangle umbringen töten vernichten tuer détruire matar destruir"
@@ -191,16 +196,27 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ).to_batches()
 
 
-def shortest_stems(found: dict[str, tuple[int, float]]) -> dict[str, float]:
-    """Word beginnings that cover all those found, each drawn out as long as it keeps
-    nearly all its texts; ``found`` has the number of texts and the weight of each."""
-    chosen: dict[str, float] = {}
-    for stem in sorted(found, key=len):
-        if any(stem[:n] in chosen for n in range(1, len(stem))) or stem in chosen:
-            continue
-        longer = [s for s in found if s.startswith(stem) and found[s][0] >= 0.97 * found[stem][0]]
-        chosen[max(longer, key=len)] = found[stem][1]
-    return {s: w for s, w in chosen.items() if not any(s[:n] in chosen for n in range(1, len(s)))}
+def explaining_stems(stems: list[str], weights: np.ndarray, texts: list[np.ndarray]) -> dict[str, float]:
+    """The few word beginnings that explain the toxic texts, and their weights.
+
+    ``texts`` has the numbers of the stems in each toxic text. Stems are taken from the
+    heaviest to the lightest, the longest first of equal ones. One is taken if enough
+    texts have it that no much heavier one explains, nor one taken that begins alike.
+    So a word that only accompanies insults, as in copies of one text, is none itself.
+    """
+    row = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
+    stem = np.concatenate([*texts, np.array([], np.int64)]).astype(np.int64)
+    rows_of = np.split(row[np.argsort(stem, kind="stable")], np.cumsum(np.bincount(stem, minlength=len(stems)))[:-1])
+    explained = np.zeros(len(texts))  # weight of the heaviest insult taken
+    chosen: dict[str, int] = {}
+    for i in sorted(range(len(stems)), key=lambda i: (-weights[i], -len(stems[i]), stems[i])):
+        alike = [rows_of[j] for taken, j in chosen.items() if taken.startswith(stems[i]) or stems[i].startswith(taken)]
+        new = rows_of[i][explained[rows_of[i]] < weights[i] + MUCH_HEAVIER]
+        new = np.setdiff1d(new, np.concatenate([*alike, new[:0]]))
+        if len(new) >= max(LEAST_LEFT, LEAST_SHARE_LEFT * len(texts)):
+            chosen[stems[i]] = i
+            explained[rows_of[i]] = np.maximum(explained[rows_of[i]], weights[i])
+    return {taken: float(weights[i]) for taken, i in chosen.items()}
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", row_id: str = "doc_id") -> Model:
@@ -225,8 +241,16 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", row_id: s
         .withColumn("ratio", (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("other") + 0.5) / (other + 1)))
         .where((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * toxic)) & (F.col("ratio") >= LEAST_RATIO))
     )
-    found = {row["stem"]: (row["toxic"], math.log(row["ratio"])) for row in stems.collect()}
-    model = Model(shortest_stems(found), 1.0, 0.0)
+    found = dict(sorted((row["stem"], math.log(row["ratio"])) for row in stems.collect()))
+    numbers = {stem: i for i, stem in enumerate(found)}
+
+    @F.arrow_udf("array<int>")
+    def stems_of(texts: pa.Array) -> pa.Array:
+        begun = [{w[:n] for w in _WORD.findall((t or "").lower()) for n in STEM_LENGTHS} for t in texts.to_pylist()]
+        return pa.array([[numbers[stem] for stem in own & numbers.keys()] for own in begun], pa.list_(pa.int32()))
+
+    texts = sample.where("label = 1").select(stems_of("text").alias("stems")).toPandas()["stems"]
+    model = Model(explaining_stems(list(found), np.array(list(found.values())), list(texts)), 1.0, 0.0)
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:

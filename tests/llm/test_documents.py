@@ -153,6 +153,13 @@ def test_classifiers_on_held_out_labels(spark, module, label):
     assert _auc(rows["score"].to_numpy(), rows["label"].to_numpy()) > 0.9
 
 
+def test_words_that_accompany_insults_are_none():
+    stems, weights = ["insult", "insu", "slur", "copied"], np.array([8.0, 8.0, 7.0, 5.0])
+    texts = [np.array(own) for own in ([0, 1, 3], [0, 1, 3], [0, 1, 3], [0, 1, 2], [2], [])]
+    assert toxicity.explaining_stems(stems, weights, texts) == {"insult": 8.0, "slur": 7.0}
+    assert toxicity.explaining_stems([], np.array([]), texts[-1:]) == {}
+
+
 @pytest.mark.parametrize("module", [quality, toxicity])
 def test_classifiers_without_labels(spark, docs, module):
     model = module.fit(docs.select("doc_id", "text", F.lit(None).cast("int").alias("label")))
