@@ -22,13 +22,12 @@ from markbook.llm.store import stored
 
 # Standard deviations that the error bound of an estimate spans.
 CONFIDENCE = 5.0
-# Vectors that one task compares with each other, at most twice as many.
+# Vectors of one block; a task compares two blocks with each other.
 BLOCK_ROWS = 2048
-# Vectors of one label that are compared all with all; larger labels are first
-# cut into cells by signs of their codes.
-CELL_ROWS = 32768
-# Least chance that a pair at the threshold shares a cell in one of the cuts.
-CELL_RECALL = 0.995
+# Blocks that a label is cut into before its blocks grow, up to so many numbers each.
+# Each vector is sent once for every block of its label, so large blocks save copies.
+FEW_BLOCKS = 16
+BLOCK_NUMBERS = 1 << 20
 
 
 def rotation(dim: int, seed: int) -> np.ndarray:
@@ -81,60 +80,41 @@ def _spanning(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _slices(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[k : k + BLOCK_ROWS] for k in range(0, len(rows), BLOCK_ROWS)]
+
+
 def _compare_block(threshold: float, seed: int):
     """Links within one pair of row blocks: for each vector with links a row with
     their number and a vector that it is connected with."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        left, right = group["first_block"], group["second_block"]
+        group = group.sort_values("vec", ignore_index=True)
+        left, right = group["first_block"].iloc[0], group["second_block"].iloc[0]
         vectors = np.stack(group["embedding"].to_numpy()).astype(np.float64)
         vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-        a = np.flatnonzero(group["block"] == left)
-        b = np.flatnonzero(group["block"] == right)
-        i, j = _linked(vectors[a], vectors[b], rotation(vectors.shape[1], seed), threshold)
-        i, j = a[i], b[j]
-        cells = np.stack(group["cells"].to_numpy())
-        cut = int(group["cut"].iloc[0])
-        new = ~(cells[i, :cut] == cells[j, :cut]).any(axis=1)  # an earlier cut has not found it
-        if left.iloc[0] == right.iloc[0]:
-            new &= i < j
-        i, j = i[new], j[new]
+        turn = rotation(vectors.shape[1], seed)
         ids, copies = group["vec"].to_numpy(), group["copies"].to_numpy()
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        order = np.argsort(ids)
-        place = np.argsort(order)
-        root = ids[order][_spanning(len(ids), place[i], place[j])][place]
+        every = np.arange(len(ids))
+        links, root = np.zeros(len(ids)), every
+        # slice by slice, so that the pairs of a large group of near copies never meet in memory
+        for a in _slices(np.flatnonzero(group["block"] == left)):
+            for b in _slices(np.flatnonzero(group["block"] == right)):
+                if left == right and a[0] > b[0]:
+                    continue
+                i, j = _linked(vectors[a], vectors[b], turn, threshold)
+                i, j = a[i], b[j]
+                if left == right:
+                    i, j = i[i < j], j[i < j]
+                if len(i):
+                    links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+                    root = _spanning(len(ids), np.append(i, every), np.append(j, root))
         some = links > 0
-        return pd.DataFrame({"vec": ids[some], "links": links[some].astype("int64"), "with": root[some]})
+        return pd.DataFrame({"vec": ids[some], "links": links[some].astype("int64"), "with": ids[root[some]]})
 
     return run
 
 
-def _cuts(rows: int, threshold: float) -> tuple[int, int]:
-    """Bits of a cell, and how many cuts into cells find ``CELL_RECALL`` of the pairs."""
-    bits = max(0, math.ceil(math.log2(max(1, rows) / CELL_ROWS)))
-    same = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, 1 if same == 1 else math.ceil(math.log(1 - CELL_RECALL) / math.log(1 - same))
-
-
-def _cells(bits: int, cuts: int, seed: int):
-    """A column with the cell of each vector in each cut: leading signs of its code
-    under a rotation of the cut's own."""
-
-    @F.pandas_udf("array<long>")
-    def of_vectors(vectors: pd.Series) -> pd.Series:
-        cells = np.zeros((len(vectors), cuts), np.int64)
-        lengths = vectors.map(len).to_numpy()
-        for dim in np.unique(lengths) if bits else []:
-            rows = np.stack(vectors[lengths == dim].to_numpy()).astype(np.float64)
-            for cut in range(cuts):
-                signs = rows @ rotation(dim, seed + 1 + cut)[:, :bits] > 0
-                cells[lengths == dim, cut] = signs @ (1 << np.arange(signs.shape[1]))
-        return pd.Series(list(cells))
-
-    return of_vectors
-
-
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, vec_id: str = "vec_id",
                            embedding: str = "embedding", label: str = "label", seed: int = 7) -> DataFrame:
     """Links between vectors of one label whose cosine is ``threshold`` or more.
@@ -143,12 +123,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, vec_id:
     ``component_id`` (the smallest id that links reach) and ``kept``, true for the
     row that names its component.
 
-    Equal vectors are merged first. The rest of a label is compared block by
-    block, each pair of blocks in a task of its own, so neither a label nor a
+    Equal vectors are merged first. The rest of a label is compared in full, block
+    by block, each pair of blocks in a task of its own, so neither a label nor a
     group of near copies is ever gathered; tasks return counts and spanning
-    links, never pairs. A label of over ``CELL_ROWS`` different vectors is cut
-    into cells several times, by signs of the codes, and only vectors of one cell
-    are compared, so the work stays nearly in proportion to the rows.
+    links, never pairs. No link is missed, whatever the size of a label; the work
+    grows with the square of its different vectors.
 
     A vector that is null, empty or zero, holds a null or non-finite component, or
     has no label or id, links with nothing. Vectors of different length are never
@@ -170,19 +149,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, vec_id:
         .withColumn("dim", F.size("embedding")),
         "vectors",
     )
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    bits, cuts = _cuts(largest or 0, threshold)
-    cell = ["label", "dim", "cut", "cell"]
-    placed = distinct.withColumn("cells", _cells(bits, cuts, seed)("embedding")).select(
-        "*", F.posexplode("cells").alias("cut", "cell")
-    )
-    sizes = placed.groupBy(cell).count().select(*cell, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
-    blocks = placed.join(sizes, cell).withColumn("block", F.pmod(F.xxhash64("vec"), "blocks"))
-    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "*", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block")
+    group = ["label", "dim"]
+    most = F.greatest(F.lit(BLOCK_ROWS), F.lit(BLOCK_NUMBERS) / F.col("dim"))
+    blocks = F.greatest(F.least(F.col("count") / BLOCK_ROWS, F.lit(FEW_BLOCKS)), F.col("count") / most)
+    sizes = distinct.groupBy(group).count().select(*group, F.ceil(blocks).alias("blocks"))
+    placed = distinct.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("vec"), "blocks"))
+    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        *group, "vec", "copies", "embedding", "block",
+        F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("second_block"),
     )
     found = stored(
-        pairs.groupBy(*cell, "first_block", "second_block")
+        pairs.groupBy(*group, "first_block", "second_block")
         .applyInPandas(_compare_block(threshold, seed), "vec long, links long, with long"),
         "vector_links",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from markbook.llm import embedding_links, url_lists
 
@@ -27,11 +28,28 @@ def test_links_equal_all_pairs(spark):
     assert len(got) == len(rows)
 
 
-def test_cells_find_the_links(spark, monkeypatch):
+def test_small_blocks_find_the_same_links(spark, monkeypatch):
     _, table = _vectors(spark)
-    whole = sum(r["n_links"] for r in embedding_links.near_duplicate_vectors(table).collect())
-    monkeypatch.setattr(embedding_links, "CELL_ROWS", 20)
-    assert sum(r["n_links"] for r in embedding_links.near_duplicate_vectors(table).collect()) >= 0.9 * whole > 0
+    whole = sorted(embedding_links.near_duplicate_vectors(table).collect())
+    for few in (16, 2):  # many blocks of one slice, and few blocks of several slices
+        monkeypatch.setattr(embedding_links, "BLOCK_ROWS", 20)
+        monkeypatch.setattr(embedding_links, "FEW_BLOCKS", few)
+        assert sorted(embedding_links.near_duplicate_vectors(table).collect()) == whole
+
+
+def test_large_label_has_all_its_links(spark):
+    random = np.random.default_rng(3)
+    first = random.standard_normal((20_000, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    aside = random.standard_normal(first.shape)
+    aside -= (aside * first).sum(axis=1)[:, None] * first
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    second = 0.981 * first + np.sqrt(1 - 0.981**2) * aside  # each has one partner, just above the threshold
+    table = spark.createDataFrame(
+        pa.table({"vec_id": range(40_000), "embedding": list(np.concatenate([first, second])), "label": [1] * 40_000})
+    )
+    got = embedding_links.near_duplicate_vectors(table)
+    assert got.where("n_links = 1 AND component_id = vec_id % 20000").count() == 40_000
 
 
 def test_lists_hold_at_the_time_of_the_fetch(spark):
