@@ -22,7 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    # stored, since the numbers depend on how a job splits its input, and several jobs use them
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
     groups = simhash.near_duplicates(rows, doc_id="_row")
     return rows.join(groups.where("_row <> component_id"), "_row", "left_anti").drop("_row")
 
