@@ -6,6 +6,7 @@ at its own fetch time, not by today's list.
 
 An entry is a domain (``example.com``, which covers its subdomains) or a host with
 the beginning of a path (``www.example.com/ads``, which covers what lies below).
+Capitals count in paths, but not in hosts.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     nothing new; of changes at the same moment a removal wins. Rows with a null are ignored.
     """
     own = Window.partitionBy("list", "entry").orderBy("changed_at")
+    host = F.substring_index(F.trim("entry"), "/", 1)
+    entry = F.concat(F.lower(host), F.substring(F.trim("entry"), F.length(host) + 1, F.length("entry")))
     moments = (
-        changes.select("list", F.lower(F.trim("entry")).alias("entry"), "changed_at", "listed").dropna()
+        changes.select("list", entry.alias("entry"), "changed_at", "listed").dropna()
         .groupBy("list", "entry", "changed_at").agg(F.min("listed").alias("listed"))
     )
     turns = moments.withColumn("before", F.lag("listed", 1, False).over(own)).where("listed <> before")

@@ -63,3 +63,15 @@ def test_lists_hold_at_the_time_of_the_fetch(spark):
         AS t(page_id, url, fetched_at)""")
     got = {r["page_id"]: r["lists"] for r in url_lists.judge_captures(captures, changes).collect()}
     assert got == {1: [], 2: ["spam"], 3: [], 4: ["ads"], 5: [], 6: [], 7: []}
+
+
+def test_capitals_count_in_paths_only(spark):
+    changes = spark.sql("""SELECT * FROM VALUES
+        ('ads', ' WWW.Site.example/Ads/Top ', date'2024-01-01', true), ('spam', 'Bad.Example', date'2024-01-01', true)
+        AS t(list, entry, changed_at, listed)""")
+    captures = spark.sql("""SELECT * FROM VALUES
+        (1, 'http://www.site.example/Ads/Top/1', date'2024-03-01'), (2, 'http://Www.Site.Example/Ads/Top', date'2024-03-01'),
+        (3, 'http://www.site.example/ads/top', date'2024-03-01'), (4, 'http://bad.example/X', date'2024-03-01')
+        AS t(page_id, url, fetched_at)""")
+    got = {r["page_id"]: r["lists"] for r in url_lists.judge_captures(captures, changes).collect()}
+    assert got == {1: ["ads"], 2: ["ads"], 3: [], 4: ["spam"]}
