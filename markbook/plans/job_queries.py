@@ -41,7 +41,7 @@ def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     """Merge the days of exam records into a new stored class summary, half a year at a time.
 
     The first half is merged again at the end, as after a repeated delivery,
-    which changes nothing.
+    which changes nothing. Records without a time are merged with the second half.
     """
     from markbook.plans import merge
     from markbook.sources.tables import read_exam_scores
@@ -49,7 +49,7 @@ def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
 
     store = fresh_dir(spark, "class-summary")
     rows = read_exam_scores(spark, base)
-    first_half = F.month(utc_day(F.col("recorded_at"))) <= 6
+    first_half = F.coalesce(F.month(utc_day(F.col("recorded_at"))) <= 6, F.lit(False))
     for days in (first_half, ~first_half, first_half):
         merge.merge_days(spark, rows.where(days), store)
     return merge.summary(spark, store)

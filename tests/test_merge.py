@@ -28,3 +28,11 @@ def test_batches_in_any_order_and_repeated(spark, odd, scratch):
     for group in [thirds[2], thirds[0], thirds[2], thirds[1]]:
         merge.merge_days(spark, rows.where(F.col("__day").isin(group)).drop("__day"), store)
     assert_same(merge.summary(spark, store), odd, open(CLASS_STATS_SQL).read())
+
+
+def test_records_without_a_time_are_merged(spark, sf_small, scratch):
+    rows = read_exam_scores(spark, sf_small)
+    untimed = F.when(F.pmod(F.xxhash64("student_id"), F.lit(3)) > 0, F.col("recorded_at"))
+    rows.withColumn("recorded_at", untimed).write.parquet(f"{scratch}/exam_scores.parquet")
+    got = job_queries.incremental_class_stats_merge(spark, scratch)
+    assert sorted(got.collect(), key=str) == sorted(exam.class_stats(spark, scratch).collect(), key=str)
