@@ -8,7 +8,10 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import decontaminate, embedding_links, language_model, packing, pseudonyms, quality, simhash, token_files, toxicity
+from markbook.llm import (
+    decontaminate, embedding_links, language_model, packing, pseudonyms, quality, simhash, spelling, token_counts,
+    token_files, toxicity, whitening,
+)
 from markbook.llm.labels import hash_remainder
 from markbook.sources.fs import fresh_dir
 from markbook.sources.tables import read_table
@@ -139,3 +142,50 @@ def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     found = pseudonyms.pseudonyms(F.col("text"), pseudonym_key(spark))
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 2048 tokens.
+
+    Counts are kept in the folder that ``spark.markbook.tokenCountCache`` names, for
+    later calls; without it each run starts from nothing.
+    """
+    cache = spark.conf.get("spark.markbook.tokenCountCache", None) or fresh_dir(spark, "token_count_cache")
+    counts = token_counts.count_tokens(
+        read_table(spark, base, "documents"), _tokenizer_file("word_bpe_49k.json"), cache,
+        fold=token_counts.spaces_and_case_folded,
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+# Embeddings are whitened as fixed-point numbers: so many units make one, counted from this offset.
+UNITS, UNIT_OFFSET = 64, 1_000_000
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the 32 main components of all embeddings, with variance one.
+
+    Embeddings that are null or have null or non-finite entries are left out;
+    entries of 2**31 or more count as such.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c.cast("double")) < 2.0**31))
+    fixed = F.transform("embedding", lambda c: F.floor(UNITS * c.cast("double")) + UNIT_OFFSET)
+    rows = read_table(spark, base, "embeddings").where(finite).select("vec_id", fixed.alias("vector"))
+    return whitening.whiten(rows)
+
+
+# One occurrence in so many loses a letter before words are counted, so that the corpus has slips to find.
+SLIP_ONE_IN = 199
+
+
+def spelling_variants_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Words of six letters or more that occur five times, each with the form it is a variant of."""
+    words = read_table(spark, base, "documents").select(
+        F.col("doc_id").alias("id"), F.explode(spelling.words_of_texts(F.col("text"))).alias("run")
+    ).where(F.length("run") >= 6)
+    chance = F.crc32(F.concat_ws(":", F.col("id").cast("string"), "run").cast("binary"))
+    place = F.pmod(chance, F.length("run")).cast("int")
+    slip = F.concat(F.substring(F.col("run"), F.lit(1), place), F.substring(F.col("run"), place + 2, F.length("run")))
+    words = words.select(F.when(chance % SLIP_ONE_IN == 0, slip).otherwise(F.col("run")).alias("word"))
+    counts = words.where(F.length("word") >= 6).groupBy("word").agg(F.count("*").alias("n")).where("n >= 5")
+    return spelling.spelling_variants(counts)
