@@ -17,6 +17,7 @@ from importlib.metadata import version
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,11 @@ from markbook.llm.store import stored
 from markbook.llm.tokens import piece_starts
 from markbook.sources.fs import exists
 
-# Texts are encoded in groups of about so many bytes; longer ones in several parts.
+# Texts are encoded in groups of about so many bytes, and so many pieces at once.
 GROUP_BYTES = 1 << 20
+GROUP_PIECES = 1 << 18
+# Memory for the different pieces whose counts a worker remembers, and what each takes besides its bytes.
+KNOWN_BYTES, PIECE_OVERHEAD = 1 << 27, 128
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -51,14 +55,40 @@ def spaces_and_case_folded(text: Column) -> Column:
     return F.when(plain, F.regexp_replace(F.lower(text), "[ \t\n\r]+", " ")).otherwise(text)
 
 
-def _parts(text: str) -> list[str]:
-    """The text, in several parts if it is long; their tokens are those of the text."""
-    data = text.encode()
-    if len(data) <= GROUP_BYTES:
-        return [text]
-    cuts = piece_starts(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    cuts = np.unique(cuts[np.searchsorted(cuts, np.arange(0, len(data), GROUP_BYTES), "right") - 1])
-    return [data[a:b].decode() for a, b in zip(cuts, [*cuts[1:], len(data)])]
+class PieceCounter:
+    """Counts the tokens of texts with a tokenizer of the tokenizers library.
+
+    Texts are cut where that changes no token, and each different piece is encoded
+    once while it is remembered. Pieces are compared by their bytes.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task on each core already
+        self.tokenizer = tokenizers.Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[bytes, int] = {}
+        self.size = 0
+
+    def _lengths(self, pieces: list[bytes]) -> list[int]:
+        if self.size > KNOWN_BYTES:
+            self.known, self.size = {}, 0
+        new = list(set(pieces).difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
+        self.known.update(zip(new, map(len, encoded)))
+        self.size += sum(map(len, new)) + PIECE_OVERHEAD * len(new)
+        return [self.known[piece] for piece in pieces]
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        encoded = [text.encode() for text in texts]
+        bounds = np.r_[0, np.cumsum([len(text) for text in encoded])].astype(np.int64)
+        data = b"".join(encoded)
+        starts = piece_starts(np.frombuffer(data, np.uint8), bounds)
+        lengths = np.zeros(len(starts) + 1, np.int64)
+        for first in range(0, len(starts), GROUP_PIECES):  # some at a time, as a text can be very long
+            cuts = [*starts[first : first + GROUP_PIECES + 1].tolist(), len(data)][: GROUP_PIECES + 1]
+            lengths[first + 1 : first + len(cuts)] = self._lengths([data[a:b] for a, b in zip(cuts, cuts[1:])])
+        return np.diff(np.cumsum(lengths)[np.searchsorted(starts, bounds)]).tolist()
 
 
 @lru_cache(maxsize=2)
@@ -69,20 +99,7 @@ def text_counter(path: str) -> Callable[[list[str]], list[int]]:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(model.encode(text, num_threads=1)) for text in texts]
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task on each core already
-    import tokenizers
-
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def count(texts: list[str]) -> list[int]:
-        parts = [_parts(text) for text in texts]
-        flat = [part for own in parts for part in own]
-        lengths = iter([len(e) for e in tokenizer.encode_batch_fast(flat, add_special_tokens=False)])
-        return [sum(next(lengths) for _ in own) for own in parts]
-
-    return count
+    return PieceCounter(path)
 
 
 def _encode(path: str):
