@@ -161,7 +161,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", row_id: s
     The ratios use every labelled text. The linear model uses a sample of about
     ``FIT_ROWS_PER_LABEL`` texts of each label, chosen by a hash of ``row_id``; a
     quarter of it is kept back to fit the curve. Unless there are texts of both
-    labels, every text gets the share of good ones, or 0.5 without any.
+    labels, every text gets the share of good ones, or 0.5 without any. Null, empty and
+    very short texts have no n-grams; they are learned from and scored like others.
     """
     labelled = labelled.select(
         F.col(row_id).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")
@@ -177,7 +178,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", row_id: s
     scale = log_count_ratios(good[:-1], poor[:-1])
     sample = label_sample(labelled, {1: good[-1], 0: poor[-1]}, FIT_ROWS_PER_LABEL)
     sample = sample.select("id", "label", _indicators("text").alias("numbers")).toPandas().sort_values(["id", "label"])
-    rows, labels = sample["numbers"].tolist(), sample["label"].to_numpy()
+    rows, labels = [np.asarray(numbers, np.int64) for numbers in sample["numbers"]], sample["label"].to_numpy()
     held = np.arange(len(rows)) % 4 == 3
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         held[:] = False

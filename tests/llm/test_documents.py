@@ -164,3 +164,11 @@ def test_words_that_accompany_insults_are_none():
 def test_classifiers_without_labels(spark, docs, module):
     model = module.fit(docs.select("doc_id", "text", F.lit(None).cast("int").alias("label")))
     assert {r[0] for r in docs.select(model.probability(F.col("text"))).collect()} == {0.5}
+
+
+def test_quality_learns_from_texts_without_n_grams(spark):
+    texts = [None, "", "ab"] + ["good words follow each other", "bad bad bad xx xx"] * 20
+    rows = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, label int")
+    model = quality.fit(rows)
+    scores = [r[0] for r in rows.select(model.probability(rows["text"])).collect()]
+    assert all(0 <= s <= 1 for s in scores) and scores[3] > 0.5 > scores[4]
