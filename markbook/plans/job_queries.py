@@ -53,3 +53,13 @@ def incremental_class_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     for days in (first_half, ~first_half, first_half):
         merge.merge_days(spark, rows.where(days), store)
     return merge.summary(spark, store)
+
+
+def class_quantiles_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Store daily summaries of the exam scores; the quartiles of each class by month and year from them."""
+    from markbook.plans import periods
+    from markbook.sources.tables import read_exam_scores
+
+    store = fresh_dir(spark, "daily-scores")
+    periods.store_days(read_exam_scores(spark, base), store)
+    return periods.class_quantiles(spark, store, periods.months_and_years(spark, store))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import audit, grades, rankings, records, stats
+from markbook.operators import audit, grades, history, matching, rankings, records, stats
 from markbook.sources.tables import read_score_lines
 
 
@@ -103,3 +103,33 @@ def score_changes_between_copies(spark: SparkSession, base: str) -> DataFrame:
 def class_stats_by_unit(spark: SparkSession, base: str) -> DataFrame:
     """Class statistics per year and unit of the score files' folders."""
     return audit.class_stats_by_unit(_records(spark, base))
+
+
+def class_stats_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Class statistics as they stood at every midnight, by the copies delivered until then."""
+    return history.class_stats_as_of(read_score_lines(spark, base))
+
+
+def delivery_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of file deliveries at most 30 minutes apart, with their files and lines."""
+    return history.delivery_sessions(read_score_lines(spark, base))
+
+
+def class_average_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of steady average score of each class, by the delivery day of its records."""
+    return history.class_average_shifts(records.records_from_lines(read_score_lines(spark, base)))
+
+
+def misspelt_students(spark: SparkSession, base: str) -> DataFrame:
+    """Students probably entered twice: ids that differ in a digit, names that differ by one or two edits."""
+    return matching.misspelt_students(records.parse_scores(_current(spark, base)))
+
+
+def shared_students(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of students that each pair of units has in common."""
+    return matching.shared_students(records.parse_scores(_current(spark, base)))
+
+
+def ranking_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Kendall's tau between each re-delivered copy of a file and the copy before it."""
+    return matching.ranking_agreement(read_score_lines(spark, base))

@@ -185,3 +185,53 @@ SELECT student_id, name, score, class_id,
        rank() OVER (ORDER BY score DESC)::BIGINT AS overall_rank
 FROM rec
 """
+
+_TRUNCATED_AVERAGE = "(CASE WHEN sum(score) >= 0 THEN sum(score) // count(*) ELSE -((-sum(score)) // count(*)) END)::BIGINT"
+
+# Class statistics at every midnight, each computed anew from the copies that counted then.
+CLASS_STATS_AS_OF = _ALL_COPIES + f"""
+, bounds AS (SELECT min(file_time) AS lo, max(file_time) AS hi FROM score_lines),
+moments AS (SELECT unnest(generate_series(date_trunc('day', lo), date_trunc('day', hi) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS as_of,
+                   lo, hi FROM bounds),
+m AS (SELECT as_of FROM moments WHERE as_of >= lo AND as_of - INTERVAL 1 DAY < hi),
+copies AS (SELECT DISTINCT source_file, file_time FROM score_lines),
+held AS (SELECT as_of, source_file, max(file_time) AS file_time FROM m JOIN copies ON file_time <= as_of
+         GROUP BY as_of, source_file),
+r AS (SELECT as_of, substr(student_id, 9, 2) AS class_id, score FROM held JOIN rec USING (source_file, file_time)),
+x AS (SELECT *, max(score) OVER w AS mx, min(score) OVER w AS mn FROM r WINDOW w AS (PARTITION BY as_of, class_id))
+SELECT as_of, class_id, count(*)::BIGINT AS n_students, sum(score)::BIGINT AS score_sum, {_TRUNCATED_AVERAGE} AS avg_score,
+       max(score) AS max_score, count(*) FILTER (WHERE score = mx)::BIGINT AS n_max,
+       min(score) AS min_score, count(*) FILTER (WHERE score = mn)::BIGINT AS n_min
+FROM x GROUP BY as_of, class_id
+"""
+
+# Deliveries in order of time, cut where more than 30 minutes lie between two.
+DELIVERY_SESSIONS = """
+WITH copies AS (SELECT source_file, file_time, count(*) AS n FROM score_lines GROUP BY source_file, file_time),
+cut AS (SELECT *, coalesce(file_time - lag(file_time) OVER (ORDER BY file_time) > INTERVAL 30 MINUTE, true)::INT AS starts
+        FROM copies),
+burst AS (SELECT *, sum(starts) OVER (ORDER BY file_time) AS burst FROM cut)
+SELECT min(file_time) AS first_delivery, max(file_time) AS last_delivery, count(*)::BIGINT AS n_copies,
+       list_sort(list_distinct(list(source_file))) AS files, sum(n)::BIGINT AS n_lines
+FROM burst GROUP BY burst
+"""
+
+# All pairs of students of each re-delivered copy, compared one by one.
+RANKING_AGREEMENT = _ALL_COPIES + """
+, one AS (SELECT source_file, file_time, student_id, min(score)::BIGINT AS s FROM rec
+          GROUP BY source_file, file_time, student_id HAVING count(DISTINCT score) = 1),
+copies AS (SELECT DISTINCT source_file, file_time FROM score_lines),
+p AS (SELECT * FROM (SELECT *, lag(file_time) OVER (PARTITION BY source_file ORDER BY file_time) AS earlier FROM copies)
+      WHERE earlier IS NOT NULL),
+st AS (SELECT p.source_file, p.file_time, a.student_id, b.s AS x, a.s AS y
+       FROM p JOIN one a ON a.source_file = p.source_file AND a.file_time = p.file_time
+              JOIN one b ON b.source_file = p.source_file AND b.file_time = p.earlier AND b.student_id = a.student_id),
+q AS (SELECT source_file, file_time, count(*) FILTER (WHERE sign(a.x - b.x) * sign(a.y - b.y) > 0)::BIGINT AS agree,
+             count(*) FILTER (WHERE sign(a.x - b.x) * sign(a.y - b.y) < 0)::BIGINT AS differ,
+             count(*) FILTER (WHERE a.x <> b.x)::DOUBLE * count(*) FILTER (WHERE a.y <> b.y) AS divisor
+      FROM st a JOIN st b USING (source_file, file_time) WHERE a.student_id < b.student_id GROUP BY source_file, file_time),
+c AS (SELECT source_file, file_time, count(*)::BIGINT AS n FROM st GROUP BY source_file, file_time)
+SELECT p.source_file, p.file_time, coalesce(n, 0) AS n_students, coalesce(agree, 0) AS n_agree, coalesce(differ, 0) AS n_differ,
+       (agree - differ) / sqrt(nullif(divisor, 0)) AS tau
+FROM p LEFT JOIN c USING (source_file, file_time) LEFT JOIN q USING (source_file, file_time)
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.sources.fs import fresh_dir, is_folder
 from markbook.sources.tables import table_path
-from markbook.streaming import daily, extremes, monitor, score_files
-from markbook.streaming.sources import exam_score_stream, score_line_stream
+from markbook.streaming import daily, extremes, latest, monitor, score_files
+from markbook.streaming.sources import exam_score_stream, score_feed_stream, score_line_stream
 
 
 def _place(spark: SparkSession, base: str, table: str) -> tuple[str, str | None]:
@@ -70,3 +70,10 @@ def stream_overall_extremes(spark: SparkSession, base: str) -> DataFrame:
     root = fresh_dir(spark, "stream-extremes")
     extremes.run(_exam_scores(spark, base), root, f"{root}/_checkpoint")
     return extremes.current_extremes(spark, root)
+
+
+def stream_latest_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's latest score over the feed of exam rooms, whenever its record arrived."""
+    root = fresh_dir(spark, "stream-latest")
+    latest.run(score_feed_stream(spark, *_place(spark, base, "score_feed")), root, f"{root}/_checkpoint")
+    return latest.current_scores(spark, root)

@@ -37,3 +37,11 @@ UNION ALL
 SELECT 'min' AS extreme, class_id, student_id, name, score FROM exam_scores
 WHERE score = (SELECT min(score) FROM exam_scores)
 """
+
+# Each student's scored record that comes last by time, arrival, score and class.
+STREAM_LATEST_SCORES = """
+SELECT student_id, class_id, score, recorded_at, arrived_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY recorded_at DESC, arrived_at DESC, score DESC,
+                                 class_id DESC NULLS LAST) AS place
+    FROM score_feed WHERE score IS NOT NULL) WHERE place = 1
+"""

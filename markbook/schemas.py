@@ -34,6 +34,17 @@ EXAM_SCORES = T.StructType(
     ]
 )
 
+# Score records as exam rooms send them in, with the arrival of their delivery.
+SCORE_FEED = T.StructType(
+    [
+        T.StructField("student_id", T.StringType()),
+        T.StructField("class_id", T.StringType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 # Lines of archived report files.
 REPORT_LINES = T.StructType(
     [

@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.schemas import EXAM_SCORES, REPORT_LINES, SCORE_LINES
+from markbook.schemas import EXAM_SCORES, REPORT_LINES, SCORE_FEED, SCORE_LINES
 
 SCHEMAS = {
     "score_lines": SCORE_LINES,
     "exam_scores": EXAM_SCORES,
+    "score_feed": SCORE_FEED,
     "class_reports": REPORT_LINES,
     "grade_reports": REPORT_LINES,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.schemas import EXAM_SCORES, SCORE_LINES
+from markbook.schemas import EXAM_SCORES, SCORE_FEED, SCORE_LINES
 
 
 def _stream(spark: SparkSession, schema, folder: str, pattern: str | None, max_files: int | None) -> DataFrame:
@@ -32,6 +32,11 @@ def exam_score_stream(spark: SparkSession, folder: str, pattern: str | None = No
     return _stream(spark, EXAM_SCORES, folder, pattern, max_files)
 
 
+def score_feed_stream(spark: SparkSession, folder: str, pattern: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    return _stream(spark, SCORE_FEED, folder, pattern, max_files)
+
+
 def run_to_end(query) -> None:
     """Wait for a query started with an available-now trigger; raise its error."""
     query.awaitTermination()

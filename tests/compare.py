@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("score_lines", "exam_scores", "class_reports", "grade_reports", "orders")
+TABLES = ("score_lines", "exam_scores", "score_feed", "class_reports", "grade_reports", "orders")
 
 
 def norm(v):

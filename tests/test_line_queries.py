@@ -25,6 +25,9 @@ NAMES = [
     "score_changes_between_copies",
     "class_stats_by_unit",
     "student_rankings",
+    "class_stats_as_of",
+    "delivery_sessions",
+    "ranking_agreement",
 ]
 
 

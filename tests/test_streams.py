@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from markbook.plans import stream_queries, stream_queries_sql
-from markbook.sources.tables import read_exam_scores, read_score_lines
+from markbook.sources.tables import read_exam_scores, read_score_lines, read_table
 from markbook.streaming import extremes, monitor, score_files
 from markbook.streaming.sources import exam_score_stream, score_line_stream
 from tests.compare import assert_same
@@ -20,6 +20,7 @@ NAMES = [
     "stream_line_status_counts",
     "stream_daily_class_counts",
     "stream_overall_extremes",
+    "stream_latest_scores",
 ]
 
 
@@ -31,8 +32,8 @@ def test_matches_sql(spark, sf_mid, name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_reads_every_file_of_a_table_folder(spark, sf_small, scratch, name):
-    for table, read in (("score_lines", read_score_lines), ("exam_scores", read_exam_scores)):
-        read(spark, sf_small).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    for table in ("score_lines", "exam_scores", "score_feed"):
+        read_table(spark, sf_small, table).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
     whole = getattr(stream_queries, name)(spark, scratch)
     assert_same(whole, sf_small, getattr(stream_queries_sql, name.upper()))
 
