@@ -27,20 +27,19 @@ def misspelt_students(records: DataFrame, most_edits: int = 2) -> DataFrame:
         return F.concat(F.substring(text, F.lit(1), place - 1), F.lit("\n"), F.substring(text, place + 1, F.length(text)))
 
     students = records.select("student_id", "name").dropna().distinct().where("student_id <> ''")
-    is_digit = lambda place: F.substring(F.col("student_id"), place, F.lit(1)).rlike("^[0-9]")
+    is_digit = lambda place: F.substring(F.col("student_id"), place, F.lit(1)).between("0", "9")
     places = F.filter(F.sequence(F.lit(1), F.length("student_id")), is_digit)
     keyed = students.select("*", F.explode(places).alias("place"))
     keyed = keyed.select(F.xxhash64("place", without_digit("student_id")).alias("key"), "place", "student_id", "name")
     other = keyed.select("key", F.col("student_id").alias("other_id"), F.col("name").alias("other_name"))
     longest = F.greatest(F.length("name"), F.length("other_name"))
     pairs = keyed.join(other, "key").where(
-        (F.col("student_id") < F.col("other_id")) & (without_digit("student_id") == without_digit("other_id"))
-        & (F.col("name") != F.col("other_name"))
-        & (F.abs(F.length("name") - F.length("other_name")) <= most_edits)
+        (F.col("student_id") < F.col("other_id")) & (F.abs(F.length("name") - F.length("other_name")) <= most_edits)
+        & F.levenshtein("name", "other_name", most_edits).between(1, F.least(F.lit(most_edits), F.floor(longest / 3)))
+        & (without_digit("student_id") == without_digit("other_id"))
     )
-    return pairs.withColumn("n_edits", F.levenshtein("name", "other_name", most_edits)).where(
-        F.col("n_edits").between(1, most_edits) & (3 * F.col("n_edits") <= longest)
-    ).select("student_id", "name", "other_id", "other_name", "n_edits")
+    return pairs.select("student_id", "name", "other_id", "other_name",
+                        F.levenshtein("name", "other_name", most_edits).alias("n_edits"))
 
 
 # Base-2 logarithm of the number of ids that a unit's sketch keeps: the estimate's standard error is

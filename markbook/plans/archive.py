@@ -26,23 +26,28 @@ def read_class_grades_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_report(spark: SparkSession, base: str) -> DataFrame:
-    """Each archived class report's lines in byte order of their class key."""
-    lines = read_table(spark, base, "class_reports").select(
-        "source_file", strip_bom(F.col("value")).alias("line")
-    ).where(F.col("line") != "")
-    return reports.order_report(lines)
+    """Write each archived class report as one file in byte order of its class keys; the lines of the files."""
+    out = fresh_dir(spark, "ordered-reports")
+    write_ordered_reports(spark, read_table(spark, base, "class_reports"), out)
+    return files.read_numbered_reports(spark, out)
 
 
 def overall_stats_from_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Overall summary with tied holders per archived class report file."""
-    classes = report_files.read_class_stats_report(read_table(spark, base, "class_reports"))
-    return rollups.overall_from_class_summaries(classes, ["source_file"])
+    """Overall summary with tied holders per archived class report file.
+
+    Each run's overall report is written too, and lines that do not parse are set aside.
+    """
+    out = fresh_dir(spark, "overall-statistics")
+    return write_overall_stats_of_runs(spark, read_table(spark, base, "class_reports"), out)
 
 
 def overall_grades_from_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Band totals per archived grade report file."""
-    classes = report_files.read_class_grades_report(read_table(spark, base, "grade_reports"))
-    return rollups.overall_from_class_grades(classes, ["source_file"])
+    """Band totals per archived grade report file.
+
+    Each run's overall report is written too, and lines that do not parse are set aside.
+    """
+    out = fresh_dir(spark, "overall-grades")
+    return write_overall_grades_of_runs(spark, read_table(spark, base, "grade_reports"), out)
 
 
 def format_class_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -77,32 +82,31 @@ def write_report(spark: SparkSession, base: str) -> DataFrame:
     return files.read_written_lines(spark, out).select("line")
 
 
-def overall_stats_report_lines(classes: DataFrame) -> DataFrame:
-    """Each run's overall statistics report as ``source_file, line_no, line``,
-    from class summaries read back from its class report."""
-    overall = rollups.overall_from_class_summaries(classes, ["source_file"])
-    return reports.numbered_lines(overall, reports.overall_stats_lines(overall), keys=["source_file"])
+def _write_runs(spark: SparkSession, overall: DataFrame, report_lines, rejected: DataFrame, out: str) -> DataFrame:
+    """Write overall summaries, their reports (one file per run) and rejected lines; the summaries as written."""
+    overall.write.parquet(f"{out}/summaries")
+    written = spark.read.schema(overall.schema).parquet(f"{out}/summaries")
+    lines = reports.numbered_lines(written, report_lines(written), keys=["source_file"])
+    files.write_numbered_reports(lines, f"{out}/reports")
+    rejected.write.parquet(f"{out}/rejected")
+    return written
 
 
-def overall_grades_report_lines(class_grades: DataFrame) -> DataFrame:
-    """Each run's overall grade report as ``source_file, line_no, line``."""
-    overall = rollups.overall_from_class_grades(class_grades, ["source_file"])
-    return reports.numbered_lines(overall, reports.overall_grades_lines(overall), keys=["source_file"])
+def write_overall_stats_of_runs(spark: SparkSession, class_reports: DataFrame, out: str) -> DataFrame:
+    """Second stage of the statistics job over archived runs.
 
+    Writes under ``out`` the typed ``summaries``, every run's overall report (``reports``, one
+    file per run) and the lines that do not parse (``rejected``). Returns the summaries.
+    """
+    overall = rollups.overall_from_class_summaries(report_files.read_class_stats_report(class_reports), ["source_file"])
+    return _write_runs(spark, overall, reports.overall_stats_lines, report_files.rejected_class_stats_lines(class_reports), out)
 
-def write_overall_reports_of_runs(spark: SparkSession, class_reports: DataFrame, grade_reports: DataFrame,
-                                  out: str) -> None:
-    """Second stage over archived runs: write every run's overall statistics
-    report under ``out/statistics`` and overall grade report under
-    ``out/grades``, one file per run; lines that do not parse are set aside
-    under ``out/rejected``."""
-    files.write_numbered_reports(
-        overall_stats_report_lines(report_files.read_class_stats_report(class_reports)), f"{out}/statistics")
-    files.write_numbered_reports(
-        overall_grades_report_lines(report_files.read_class_grades_report(grade_reports)), f"{out}/grades")
-    rejected = report_files.rejected_class_stats_lines(class_reports).unionByName(
-        report_files.rejected_class_grades_lines(grade_reports))
-    rejected.write.parquet(f"{out}/rejected")
+
+def write_overall_grades_of_runs(spark: SparkSession, grade_reports: DataFrame, out: str) -> DataFrame:
+    """Second stage of the grade distribution job over archived runs; writes what
+    :func:`write_overall_stats_of_runs` writes."""
+    overall = rollups.overall_from_class_grades(report_files.read_class_grades_report(grade_reports), ["source_file"])
+    return _write_runs(spark, overall, reports.overall_grades_lines, report_files.rejected_class_grades_lines(grade_reports), out)
 
 
 def write_ordered_reports(spark: SparkSession, class_reports: DataFrame, out: str) -> None:

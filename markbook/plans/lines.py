@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import audit, grades, history, matching, rankings, records, stats
+from markbook.sources.fs import fresh_dir
 from markbook.sources.tables import read_score_lines
 
 
@@ -41,8 +42,10 @@ def derive_class_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Current lines that would stop a strict job, with file and status."""
-    return records.quarantine_bad_lines(_current(spark, base))
+    """Write current lines that would stop a strict job to a quarantine folder; these lines, with file and status."""
+    found, out = records.quarantine_bad_lines(_current(spark, base)), fresh_dir(spark, "quarantined-lines")
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 def line_status_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from markbook.operators import reports
-from markbook.plans import archive
+from markbook.plans import archive, lines
 from markbook.sources import files
 from markbook.sources.tables import read_table
 
@@ -32,28 +32,38 @@ def test_ordered_reports_one_file_each(spark, sf_small, scratch):
     written = spark.read.text(out).select(F.col("value").alias("line"), "source_file")
     assert sorted(r["line"] for r in written.collect()) == sorted(r["line"] for r in expected.collect())
     # Within each file the lines are in key order.
-    for lines in _read_back(spark, out).values():
-        keys = [(l.split("\t")[0] if "\t" in l else l, l) for _, l in sorted(lines)]
+    for written in _read_back(spark, out).values():
+        keys = [(l.split("\t")[0] if "\t" in l else l, l) for _, l in sorted(written)]
         assert keys == sorted(keys)
 
 
 def test_overall_reports_of_runs(spark, sf_small, scratch):
-    out = os.path.join(scratch, "runs")
-    class_reports = read_table(spark, sf_small, "class_reports")
-    grade_reports = read_table(spark, sf_small, "grade_reports")
-    archive.write_overall_reports_of_runs(spark, class_reports, grade_reports, out)
-    stats_runs = archive.overall_stats_from_reports(spark, sf_small).count()
-    grade_runs = archive.overall_grades_from_reports(spark, sf_small).count()
-    stats_files = _read_back(spark, os.path.join(out, "statistics"))
-    grade_files = _read_back(spark, os.path.join(out, "grades"))
+    stats, grades = os.path.join(scratch, "statistics"), os.path.join(scratch, "grades")
+    stats_runs = archive.write_overall_stats_of_runs(spark, read_table(spark, sf_small, "class_reports"), stats).count()
+    grade_runs = archive.write_overall_grades_of_runs(spark, read_table(spark, sf_small, "grade_reports"), grades).count()
+    stats_files = _read_back(spark, os.path.join(stats, "reports"))
+    grade_files = _read_back(spark, os.path.join(grades, "reports"))
     assert len(stats_files) == stats_runs and len(grade_files) == grade_runs
-    for lines in stats_files.values():
-        text = [l for _, l in sorted(lines)]
+    for written in stats_files.values():
+        text = [l for _, l in sorted(written)]
         assert text[0] == "Statistics:" and text[1] == "\t" and text[4].startswith("avg score is : ")
-    for lines in grade_files.values():
-        text = [l for _, l in sorted(lines)]
+    for written in grade_files.values():
+        text = [l for _, l in sorted(written)]
         assert text[0] == "All Class Statistics : " and len(text) == 7
-    assert spark.read.parquet(os.path.join(out, "rejected")).count() > 0
+    assert sum(spark.read.parquet(os.path.join(out, "rejected")).count() for out in (stats, grades)) > 0
+
+
+def test_queries_write_what_they_return(spark, sf_small, monkeypatch, scratch):
+    made = []
+    for module in (archive, lines):
+        monkeypatch.setattr(module, "fresh_dir", lambda _, name: made.append(os.path.join(scratch, name)) or made[-1])
+    ordered = archive.order_report(spark, sf_small)
+    assert sum(len(written) for written in _read_back(spark, made[0]).values()) == ordered.count() > 0
+    quarantined = lines.quarantine_bad_lines(spark, sf_small)
+    assert sorted(spark.read.parquet(made[1]).collect()) == sorted(quarantined.collect()) != []
+    archive.overall_stats_from_reports(spark, sf_small)
+    archive.overall_grades_from_reports(spark, sf_small)
+    assert all(os.path.exists(f"{out}/{part}/_SUCCESS") for out in made[2:] for part in ("summaries", "reports", "rejected"))
 
 
 def test_reads_a_line_with_very_many_holders(spark):
