@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -158,3 +160,21 @@ def class_stats_by_unit(records: DataFrame) -> DataFrame:
     return class_summary(with_unit, ["year", "unit", "class_id"]).select(
         "year", "unit", "class_id", "n_students", "score_sum", "avg_score", "max_score", "min_score"
     )
+
+
+def reconcile_scores(**sources: DataFrame) -> DataFrame:
+    """Students on whom several sources of scores do not agree.
+
+    Each source has ``student_id`` and ``score``. Returns ``student_id`` and, named as the
+    source, its distinct scores in ascending order: null if it has no record of the student, and
+    empty if it has records without a score only. Students with the same scores in all sources have no row.
+    """
+    tagged = [rows.select("student_id", "score", F.lit(name).alias("source")) for name, rows in sources.items()]
+    of = {name: F.col("source") == name for name in sources}
+    found = reduce(DataFrame.union, tagged).groupBy("student_id").agg(
+        *[F.when(F.count_if(of[name]) > 0, F.array_sort(F.collect_set(F.when(of[name], F.col("score"))))).alias(name)
+          for name in sources]
+    )
+    first, *others = sources
+    agree = reduce(lambda a, b: a & b, [F.coalesce(F.col(first) == F.col(other), F.lit(False)) for other in others])
+    return found.where(~agree)

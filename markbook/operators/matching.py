@@ -22,21 +22,22 @@ def misspelt_students(records: DataFrame, most_edits: int = 2) -> DataFrame:
     hashes of its id without each digit in turn; at most ten ids share one, and no hash
     is shared by all. Ids and names are then compared exactly.
     """
-    def without_digit(student_id: str) -> F.Column:
+    def without_digit(student_id: str) -> list[F.Column]:
         text, place = F.col(student_id), F.col("place")
-        return F.concat(F.substring(text, F.lit(1), place - 1), F.lit("\n"), F.substring(text, place + 1, F.length(text)))
+        return [F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text))]
 
     students = records.select("student_id", "name").dropna().distinct().where("student_id <> ''")
     is_digit = lambda place: F.substring(F.col("student_id"), place, F.lit(1)).between("0", "9")
     places = F.filter(F.sequence(F.lit(1), F.length("student_id")), is_digit)
     keyed = students.select("*", F.explode(places).alias("place"))
-    keyed = keyed.select(F.xxhash64("place", without_digit("student_id")).alias("key"), "place", "student_id", "name")
+    keyed = keyed.select(F.xxhash64("place", *without_digit("student_id")).alias("key"), "place", "student_id", "name")
     other = keyed.select("key", F.col("student_id").alias("other_id"), F.col("name").alias("other_name"))
     longest = F.greatest(F.length("name"), F.length("other_name"))
-    pairs = keyed.join(other, "key").where(
+    # every record is there once for each digit, which size estimates miss, so neither side is broadcast
+    pairs = keyed.join(other.hint("merge"), "key").where(
         (F.col("student_id") < F.col("other_id")) & (F.abs(F.length("name") - F.length("other_name")) <= most_edits)
         & F.levenshtein("name", "other_name", most_edits).between(1, F.least(F.lit(most_edits), F.floor(longest / 3)))
-        & (without_digit("student_id") == without_digit("other_id"))
+        & (F.struct(*without_digit("student_id")) == F.struct(*without_digit("other_id")))
     )
     return pairs.select("student_id", "name", "other_id", "other_name",
                         F.levenshtein("name", "other_name", most_edits).alias("n_edits"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import audit, grades, history, matching, rankings, records, stats
+from markbook.operators import audit, disclosure, grades, history, matching, rankings, records, stats
+from markbook.plans import refile
 from markbook.sources.fs import fresh_dir
-from markbook.sources.tables import read_score_lines
+from markbook.sources.tables import read_exam_scores, read_score_lines, read_table
 
 
 def _current(spark: SparkSession, base: str) -> DataFrame:
@@ -136,3 +137,21 @@ def shared_students(spark: SparkSession, base: str) -> DataFrame:
 def ranking_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Kendall's tau between each re-delivered copy of a file and the copy before it."""
     return matching.ranking_agreement(read_score_lines(spark, base))
+
+
+def publishable_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Grade counts of every cohort's classes, with small counts hidden so that totals do not reveal them."""
+    return disclosure.publishable_grades(_records(spark, base))
+
+
+def refile_score_records(spark: SparkSession, base: str) -> DataFrame:
+    """Write each record to the file of its own class; the lines of the written files."""
+    return refile.refile_records(spark, _current(spark, base), fresh_dir(spark, "refiled-scores"))
+
+
+def reconcile_score_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Students whose scores differ between score files, exam system and exam-room feed, or who lack in one."""
+    return audit.reconcile_scores(
+        file_scores=records.parse_scores(_current(spark, base)), exam_scores=read_exam_scores(spark, base),
+        feed_scores=read_table(spark, base, "score_feed"),
+    )

@@ -235,3 +235,22 @@ SELECT p.source_file, p.file_time, coalesce(n, 0) AS n_students, coalesce(agree,
        (agree - differ) / sqrt(nullif(divisor, 0)) AS tau
 FROM p LEFT JOIN c USING (source_file, file_time) LEFT JOIN q USING (source_file, file_time)
 """
+
+# The lines of each refiled score file, in order.
+REFILE_SCORE_RECORDS = VALIDATED_LINES + r"""
+, filed AS (SELECT regexp_replace(source_file, '[^/]*$', '') || 'file' || class_id::INTEGER || '.txt' AS source_file,
+               student_id, name, score FROM rec WHERE regexp_full_match(class_id, '[0-9]{2}'))
+SELECT source_file, (row_number() OVER (PARTITION BY source_file ORDER BY student_id, name, score))::INTEGER AS line_no,
+       student_id || ' ' || name || ' ' || score AS line FROM filed
+"""
+
+# Students whose distinct scores are not the same in all three sources.
+RECONCILE_SCORE_SOURCES = VALIDATED_LINES + """
+, a AS (SELECT student_id, 1 AS s, score FROM rec UNION ALL SELECT student_id, 2, score FROM exam_scores
+        UNION ALL SELECT student_id, 3, score FROM score_feed),
+g AS (SELECT student_id, s, coalesce(list_sort(list(DISTINCT score) FILTER (WHERE score IS NOT NULL)), []::INTEGER[]) AS scores
+      FROM a GROUP BY student_id, s),
+p AS (SELECT student_id, any_value(scores) FILTER (WHERE s = 1) AS file_scores, any_value(scores) FILTER (WHERE s = 2) AS exam_scores,
+             any_value(scores) FILTER (WHERE s = 3) AS feed_scores FROM g GROUP BY student_id)
+SELECT * FROM p WHERE NOT coalesce(file_scores = exam_scores AND exam_scores = feed_scores, false)
+"""

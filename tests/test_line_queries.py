@@ -28,6 +28,8 @@ NAMES = [
     "class_stats_as_of",
     "delivery_sessions",
     "ranking_agreement",
+    "refile_score_records",
+    "reconcile_score_sources",
 ]
 
 
