@@ -15,16 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Scheme, host with user and port, and path. Pages are linked by URLs with characters that strict parsers refuse.
+_URL = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#\\]*)([^?#]*)"
+
+
 def url_keys(url: Column) -> Column:
     """Every entry that would cover the URL: its host and the domains above it, and the
     host with each beginning of the path. Null for what is no URL with a host."""
-    host = F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit("."))
+    server = F.regexp_replace(F.regexp_extract(url, _URL, 1), r"^.*@|:[0-9]*\s*$", "")
+    host = F.rtrim(F.lower(F.trim(server)), F.lit("."))
     labels = F.split(host, r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
-    steps = F.filter(F.split(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")), "/"), lambda s: s != "")
+    steps = F.filter(F.split(F.translate(F.regexp_extract(url, _URL, 2), "\\", "/"), "/"), lambda s: s != "")
     paths = F.transform(steps, lambda _, i: F.concat_ws("/", host, F.array_join(F.slice(steps, F.lit(1), i + 1), "/")))
     return F.when(F.length(host) > 0, F.array_distinct(F.concat(domains, paths)))
 

@@ -75,3 +75,12 @@ def test_capitals_count_in_paths_only(spark):
         AS t(page_id, url, fetched_at)""")
     got = {r["page_id"]: r["lists"] for r in url_lists.judge_captures(captures, changes).collect()}
     assert got == {1: ["ads"], 2: ["ads"], 3: [], 4: ["spam"]}
+
+
+def test_unusual_urls_have_their_host(spark):
+    urls = ["http://a.bad.example/x|y", "http://bad.example/a b", "http://bad.example/{id}", "http://bad.example/100%", "http://my_host.bad.example/",
+            "HTTPS://user:word@Bad.Example.:8080?q", " http://bad.example#top", "http://good.example/?u=http://bad.example/", "http://", "bad.example"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").selectExpr("*", "date'2024-03-01' AS fetched_at")
+    changes = spark.sql("SELECT 'spam' AS list, 'bad.example' AS entry, date'2024-01-01' AS changed_at, true AS listed")
+    got = url_lists.judge_captures(captures, changes).where("blocked").collect()
+    assert sorted(r["page_id"] for r in got) == [0, 1, 2, 3, 4, 5, 6]
