@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 
 # Texts are taken in slices of about so many bytes, to bound the arrays below.
 SLICE_BYTES = 2 << 20
-_BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+# Primes and bases of the two polynomials that make up a hash.
+_FIELDS = (((1 << 31) - 1, 1_103_515_245), ((1 << 31) - 19, 1_664_525_023))
 
 
 def fold_table(separators: bytes) -> np.ndarray:
@@ -61,21 +62,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    return tuple(
-        np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
-        for base in (_BASE, pow(_BASE, -1, 1 << 64))
-    )
+@lru_cache(maxsize=4)
+def _powers(n: int, base: int, prime: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` (a power of two) powers of the base and of its inverse in a prime field."""
+    found = []
+    for factor in (base, pow(base, -1, prime)):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < n:
+            powers = np.concatenate([powers, powers * np.uint64(pow(factor, len(powers), prime)) % np.uint64(prime)])
+        found.append(powers.astype(np.uint32))
+    return tuple(found)
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``values``, which are above zero: a polynomial read off running sums."""
-    up, down = _powers(1 << int(max(len(values), SLICE_BYTES)).bit_length())
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * down[start])
+    """A 64-bit hash of each span of ``values``, which are from 1 to 511.
+
+    It is made of polynomials read off running sums. Spans have fewer than 2**24 values;
+    in longer ones equal spans can get different hashes.
+    """
+    n = 1 << (max(len(values), SLICE_BYTES) - 1).bit_length()
+    values, hashes = values.astype(np.uint64), np.zeros(len(start), np.uint64)
+    for prime, base in _FIELDS:
+        up, down = _powers(n, base, prime)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=sums[1:])
+        hashes <<= np.uint64(32)
+        hashes |= (sums[end] - sums[start]) % np.uint64(prime) * down[start] % np.uint64(prime)
+    return mixed(hashes)
 
 
 def words_of(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:

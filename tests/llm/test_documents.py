@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from markbook.llm import decontaminate, language_model, packing, pseudonyms, quality, simhash, token_files, toxicity
+from markbook.llm import decontaminate, language_model, packing, pseudonyms, quality, simhash, token_files, toxicity, words
 from tests.conftest import data_root
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lamda mu nu xi omicron".split()
@@ -172,3 +173,42 @@ def test_quality_learns_from_texts_without_n_grams(spark):
     model = quality.fit(rows)
     scores = [r[0] for r in rows.select(model.probability(rows["text"])).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[3] > 0.5 > scores[4]
+
+
+def test_one_phone_number_has_one_pseudonym():
+    forms = ["+1 212 555 0142", "+12125550142", "+1 (212) 555-0142", "(212) 555-0142", "212-555-0142"]  # invented
+    new = [pseudonyms.pseudonymised(f"call {form} now", b"made-up key")[0] for form in forms]
+    digits = {re.sub(r"\D", "", text)[-10:] for text in new}
+    assert len(digits) == 1 and digits != {"2125550142"} and all("+1" in text for text in new[:3])
+    assert pseudonyms.pseudonymised("+442071838750", b"k")[0].startswith("+44")
+
+
+def test_account_and_social_security_numbers():
+    text = "IBAN DE89 3704 0044 0532 0130 00, or GB82WEST12345698765432 AND 123-45-6789"  # published examples
+    new, found = pseudonyms.pseudonymised(text, b"made-up key")
+    assert (found["iban"], found["ssn"]) == (2, 1)
+    first, second = re.findall(r"DE[A-Z0-9 ]*\d\b|GB\w+", new)
+    for number in (first.replace(" ", ""), second):
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    assert [len(part) for part in first.split()] == [4, 4, 4, 4, 4, 2] and "AND" in new and "123-45-6789" not in new
+    wrong = "DE88 3704 0044 0532 0130 00 and 000-12-3456"
+    assert pseudonyms.pseudonymised(wrong, b"made-up key")[0] == wrong
+
+
+def test_mail_search_takes_linear_time():
+    start = time.perf_counter()
+    long = ["a" * 1_000_000 + " @", "a." * 500_000 + "!@x", "@" * 1_000_000, "a@" * 500_000]
+    assert [pseudonyms.pseudonymised(text, b"k")[0] for text in long] == long
+    assert time.perf_counter() - start < 5
+    new, found = pseudonyms.pseudonymised("x._ann.b@mail.example.org,@ bob@b.example", b"made-up key")  # invented
+    assert found["mail"] == 2 and new.endswith(".example") and "ann" not in new
+
+
+def test_words_with_equal_sums_have_different_hashes():
+    # swapping the letters of this sequence leaves polynomials modulo a power of two as they are
+    turns = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[turn ^ flip] for turn in turns) for flip in (0, 1))
+    assert words.word_hash(one, words.SPACED) != words.word_hash(other, words.SPACED)
+    data = np.frombuffer(b"xy ab ab xyz", np.uint8)
+    hashes = words.words_of(data, np.array([0, len(data)]), words.SPACED).hash
+    assert hashes[1] == hashes[2] == words.word_hash("AB", words.SPACED) and len(set(hashes.tolist())) == 3
