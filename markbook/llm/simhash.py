@@ -27,6 +27,8 @@ from markbook.llm.store import stored
 
 SEED = 42
 _BLOCK = 1 << 16
+# Fingerprints with a segment in common that are compared without splitting them further.
+LARGE_GROUP = 1 << 12
 
 
 def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -81,6 +83,15 @@ def _spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndar
                     queue.append(found)
 
 
+def _parts_of_group(group: np.ndarray, bit: int) -> Iterator[np.ndarray]:
+    """Parts of a group with the segment of ``bit`` in common that hold all pairs within three
+    bits: of the four bytes of the other segment, such a pair has one equal at least."""
+    for shift in range(32 * (bit < 32), 32 * (bit < 32) + 32, 8):
+        byte = group >> np.uint64(shift) & np.uint64(255)
+        order = np.argsort(byte, kind="stable")
+        yield from np.split(group[order], np.flatnonzero(np.diff(byte[order])) + 1)
+
+
 def _links_of_groups(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.RecordBatch:
     """Links among the prints of each key; ``keys`` is sorted."""
     bounds = np.r_[0, np.flatnonzero(np.diff(keys)) + 1, len(keys)]
@@ -90,7 +101,8 @@ def _links_of_groups(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.
         bit = int(keys[bounds[i]]) & 63
         if bit % 32 and len(np.unique(group >> np.uint64(bit) & np.uint64(1))) == 1:
             continue  # equal in the whole segment: found where its first bit is left out
-        links += _spanning_links(group, max_bits)
+        for part in _parts_of_group(group, bit) if len(group) > LARGE_GROUP else [group]:
+            links += _spanning_links(part, max_bits)
     ends = (np.concatenate(end).view(np.int64) for end in zip(*links))
     return pa.RecordBatch.from_arrays([pa.array(end) for end in ends], ["a", "b"])
 

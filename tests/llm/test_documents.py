@@ -212,3 +212,14 @@ def test_words_with_equal_sums_have_different_hashes():
     data = np.frombuffer(b"xy ab ab xyz", np.uint8)
     hashes = words.words_of(data, np.array([0, len(data)]), words.SPACED).hash
     assert hashes[1] == hashes[2] == words.word_hash("AB", words.SPACED) and len(set(hashes.tolist())) == 3
+
+
+def test_large_groups_of_fingerprints_keep_their_links(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    # many fingerprints with the same low half, some with near ones
+    prints = {int(x) << 32 | 5 for x in random.integers(0, 1 << 31, 300)}
+    prints |= {p ^ (1 << int(a)) ^ (1 << int(b)) for p in list(prints)[:60] for a, b in [random.integers(0, 62, 2)]}
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    whole = simhash.connected_components(simhash.fingerprint_links(table)).collect()
+    monkeypatch.setattr(simhash, "LARGE_GROUP", 10)
+    assert sorted(simhash.connected_components(simhash.fingerprint_links(table)).collect()) == sorted(whole) != []
