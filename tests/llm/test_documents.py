@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,6 +125,55 @@ def test_language_model_knows_its_words(spark):
     assert scores[1]["score"] > scores[3]["score"]  # "b" has followed "a" more often than an unknown word
 
 
+def _direct_scores(train: list[str], texts: list[str], order: int) -> list[tuple[float, float]]:
+    """Both log10 probabilities of each text, straight from the formulas, with dictionaries."""
+    cut = lambda text: [*(text or "").lower().split(), None]
+    counts = Counter(word for text in train for word in cut(text))
+    tables = {order: Counter()}
+    for text in train:
+        padded = [None] * (order - 1) + cut(text)
+        tables[order].update(tuple(padded[i : i + order]) for i in range(len(cut(text))))
+    for n in range(order - 1, 0, -1):
+        tables[n] = Counter(gram[1:] for gram in tables[n + 1])
+    off = {n: language_model.discounts(*(list(t.values()).count(i) for i in (1, 2, 3, 4))) for n, t in tables.items()}
+
+    def chance(gram: tuple) -> float:
+        if not gram:
+            return 1 / (len(counts) + 1)
+        table, less = tables[len(gram)], off[len(gram)]
+        following = [c for other, c in table.items() if other[:-1] == gram[:-1]]
+        if not following:
+            return chance(gram[1:])
+        left = sum(less[min(c, 3)] for c in following)
+        return (table[gram] - less[min(table[gram], 3)] + left * chance(gram[1:])) / sum(following)
+
+    found, size = [], sum(counts.values())
+    for text in texts:
+        padded = [None] * (order - 1) + cut(text)
+        model = sum(math.log10(chance(tuple(padded[i : i + order]))) for i in range(len(cut(text))))
+        found.append((sum(math.log10((counts[w] + 0.1) / (size + 0.1 * (len(counts) + 1))) for w in cut(text)), model))
+    return found
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_the_formulas(spark, order):
+    random = np.random.default_rng(order)
+    train = [" ".join(random.choice(WORDS[:6], n)) for n in random.integers(1, 40, 30)]
+    train += ["", None, "once only", "ALPHA alpha " * 300]
+    texts = [*train[:5], "", None, "beta unknown alpha", "never seen", "once only once", " ".join(random.choice(WORDS, 50))]
+    model = language_model.train(spark.createDataFrame([(t,) for t in train], "text string"), order=order)
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    got = rows.select("id", language_model.scores(model, F.col("text")).alias("s")).orderBy("id").collect()
+    want = _direct_scores(train, texts, order)
+    assert np.allclose([(r["s"]["base_score"], r["s"]["score"]) for r in got], want, rtol=1e-9)
+
+
+def test_language_model_without_texts(spark):
+    model = language_model.train(spark.createDataFrame([], "text string"))
+    rows = spark.createDataFrame([("a b",), (None,)], "text string").select(language_model.scores(model, F.col("text")).alias("s"))
+    assert [(r["s"]["n_tokens"], r["s"]["n_known"], r["s"]["score"]) for r in rows.collect()] == [(3, 0, 0.0), (1, 0, 0.0)]
+
+
 def test_pseudonyms_keep_format_and_links():
     card = "455673758689985"
     card += pseudonyms.check_digit(card)
