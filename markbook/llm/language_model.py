@@ -73,6 +73,11 @@ def _gram_part(grams: np.ndarray, parts: int) -> np.ndarray:
     return _part_of(_keys(grams[:-1] if len(grams) > 1 else grams), parts)
 
 
+def _by_part(part: np.ndarray, parts: int) -> np.ndarray:
+    """The order that brings what belongs to one part together, else unchanged; small types sort fast."""
+    return np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+
+
 def _summed(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, a place of each, and the sums of their amounts."""
     order = np.argsort(keys)
@@ -95,7 +100,8 @@ def _unpacked(packed: pa.Scalar, kind: str, size: int) -> np.ndarray:
 
 def _blocks(grams: np.ndarray, counts: np.ndarray, part: np.ndarray) -> pa.Table:
     """Rows that carry n-grams and their counts to their parts."""
-    order = np.lexsort((*grams[::-1], part))
+    order = np.argsort(grams[0]) if len(grams) else np.arange(0)
+    order = order[_by_part(part[order], int(part.max(initial=0)))]
     grams, counts, part = grams[:, order], counts[order].astype(np.uint32), part[order]
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     spans = list(zip(starts, np.r_[starts[1:], len(part)]))
@@ -213,7 +219,7 @@ class Model:
     def counts(self, table: str, keys: np.ndarray, part: np.ndarray, names: list[str]) -> np.ndarray:
         """Named counts of n-grams in a table, in columns; zero for unknown ones."""
         found = np.zeros((len(names), len(keys)), np.int64)
-        order = np.lexsort((keys, part))
+        order = _by_part(part, self.parts)
         bounds = np.searchsorted(part[order], np.arange(self.parts + 1))
         for i in np.flatnonzero(np.diff(bounds)):
             arrays, own = map_arrays(f"{self.folder}/{table}-{i}"), order[bounds[i] : bounds[i + 1]]
@@ -331,12 +337,16 @@ def train(texts: DataFrame, text: str = "text", order: int = 3) -> Model:
     return model
 
 
-def _chances(model: Model, grams: np.ndarray) -> np.ndarray:
-    """The probability of the last word of each n-gram after the others."""
-    keys, part = _keys(grams[-1:]), _gram_part(grams[-1:], model.parts)
-    (count,) = model.counts("grams1", keys, part, ["count"])
+def _chances_alone(model: Model, numbers: np.ndarray) -> np.ndarray:
+    """The probability of each word wherever it stands."""
+    words = numbers[None, :].astype(np.uint32)
+    (count,) = model.counts("grams1", _keys(words), _gram_part(words, model.parts), ["count"])
     off = model.discounts.get(1, np.zeros(4))
-    chance = (count - off[np.minimum(count, 3)]) / max(1, model.pairs) + model.unseen / (model.first_number[-1] + 1)
+    return (count - off[np.minimum(count, 3)]) / max(1, model.pairs) + model.unseen / (model.first_number[-1] + 1)
+
+
+def _chances(model: Model, grams: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """The probability of the last word of each n-gram after the others; ``chance`` is that of the word alone."""
     for order in range(2, model.order + 1 if model.tokens else 0):
         own, before, off = grams[-order:], grams[-order:-1], model.discounts[order]
         keys, part = _keys(before), _gram_part(own, model.parts)
@@ -358,7 +368,8 @@ def _scores(model: Model, texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:
         base = np.log10((counts + ADDED) / (model.tokens + ADDED * (model.first_number[-1] + 1)))
         grams = _grams(numbers[place[1:]], ends, numbers[place[0]], model.order)
         _, first, back = np.unique(_keys(grams), return_index=True, return_inverse=True)
-        chance = np.log10(_chances(model, grams[:, first]))[back]
+        alone = _chances_alone(model, numbers)[place[1:]]
+        chance = np.log10(_chances(model, grams[:, first], alone[first]))[back]
 
         starts = np.r_[0, ends[:-1] + 1]
         yield {
