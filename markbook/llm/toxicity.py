@@ -3,7 +3,8 @@
 A clause is read word by word. Small transducers know insults, threats, the
 persons they aim at, negation and reported speech; they are composed into one,
 whose weights add up to the clause's score: an insult counts more when it is aimed
-at someone, and less within a negation or when somebody else is quoted. Which
+at someone, a threat hardly counts unless a person follows, and both count less within
+a negation or when somebody else is quoted. Which
 words insult is learned from labelled texts, as word beginnings; the few words
 that shape a clause are listed here. The clause scores of a text add up, and a
 logistic curve turns the sum into a probability.
@@ -42,8 +43,8 @@ LEAST_LEFT = 2
 LEAST_SHARE_LEFT = 0.001
 MUCH_HEAVIER = 1.5
 
-# Words that shape a clause, in English, German, French and Spanish.
-THREATS = "kill murder destroy strangle umbringen töten vernichten tuer détruire matar destruir"
+# Beginnings of words that threaten, and words that shape a clause, in English, German, French and Spanish.
+THREATS = "kill murder destroy strangl umbring umzubring töte vernicht tuer détrui matar destrui"
 TARGETS = "you your yourself du dich dir dein ihr euch tu toi ton vous votre tú ti usted ustedes"
 NEGATIONS = "not never no isn't aren't nicht nie kein keine ne pas jamais no nunca"
 REPORTS = "said says called quoted wrote sagte nannte schrieb dit écrit appelé dijo llamó escribió"
@@ -52,7 +53,7 @@ _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
 
 # Symbols that the words of a clause become.
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, QUOTED = range(8)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, QUOTED, AIMED = range(9)
 
 
 @dataclass
@@ -78,7 +79,22 @@ class Transducer:
 
 def _same(state: int) -> list[tuple[int, int, float]]:
     """Steps that stay in ``state`` and copy every symbol."""
-    return [(state, symbol, 1.0) for symbol in range(8)]
+    return [(state, symbol, 1.0) for symbol in range(9)]
+
+
+def person_after(scope: int = 2, unaimed: float = 0.2, insulted: float = 0.5) -> Transducer:
+    """Lets a person count who follows a threat or an insult within ``scope`` words, and no other person.
+
+    A threat counts little by itself: what it means depends on whom it meets.
+    """
+    steps = []
+    for state in range(2 * scope + 1):  # words left after a threat, then words left after an insult
+        row = _same(0 if state in (0, 1, scope + 1) else state - 1)
+        row[THREAT] = (scope, THREAT, unaimed)
+        row[INSULT] = (2 * scope, INSULT, 1.0)
+        row[TARGET] = (0, AIMED, insulted if state > scope else 1.0) if state else (0, TARGET, 0.0)
+        steps.append(row)
+    return Transducer(steps)
 
 
 def negation(scope: int = 3, factor: float = 0.4) -> Transducer:
@@ -87,7 +103,7 @@ def negation(scope: int = 3, factor: float = 0.4) -> Transducer:
     for left, row in enumerate(steps):
         row[NEGATION] = (scope, NEGATION, 1.0)
         if left:
-            row[INSULT] = row[THREAT] = (left - 1, DENIED, factor)
+            row[INSULT] = row[THREAT] = row[AIMED] = (left - 1, DENIED, factor)
     return Transducer(steps)
 
 
@@ -95,7 +111,7 @@ def reported_speech(factor: float = 0.6) -> Transducer:
     """Marks what follows a verb of saying as quoted, to the end of the clause."""
     steps = [_same(0), _same(1)]
     steps[0][REPORT] = (1, REPORT, 1.0)
-    for symbol in (INSULT, THREAT):
+    for symbol in (INSULT, THREAT, AIMED):
         steps[1][symbol] = (1, QUOTED, factor)
     return Transducer(steps)
 
@@ -104,12 +120,13 @@ def aim(factor: float = 1.5) -> Transducer:
     """Raises insults and threats in a clause that has named a person before."""
     steps = [_same(0), _same(1)]
     steps[0][TARGET] = (1, TARGET, 1.0)
-    for symbol in (INSULT, THREAT, DENIED, QUOTED):
+    steps[0][AIMED] = (1, AIMED, 1.0)
+    for symbol in (INSULT, THREAT, DENIED, QUOTED, AIMED):
         steps[1][symbol] = (1, symbol, factor)
     return Transducer(steps)
 
 
-GRAMMAR = negation().then(reported_speech()).then(aim())
+GRAMMAR = person_after().then(negation()).then(reported_speech()).then(aim())
 
 
 class Lexicon:
@@ -120,10 +137,10 @@ class Lexicon:
         self.lengths = sorted({len(stem) for stem in insults})
         self.symbols = {
             word: symbol
-            for symbol, words in ((REPORT, REPORTS), (NEGATION, NEGATIONS), (TARGET, TARGETS), (THREAT, THREATS))
+            for symbol, words in ((REPORT, REPORTS), (NEGATION, NEGATIONS), (TARGET, TARGETS))
             for word in words.split()
         }
-        self.threat_weight = threat_weight
+        self.threats, self.threat_weight = tuple(THREATS.split()), threat_weight
         self.search = ahocorasick.Automaton()
         for word in [*insults, *THREATS.split()]:
             self.search.add_word(word, len(word))
@@ -131,11 +148,11 @@ class Lexicon:
 
     def read(self, word: str) -> tuple[int, float]:
         """Symbol and weight of a lower-case word."""
-        symbol = self.symbols.get(word, OTHER)
-        if symbol == THREAT:
-            return THREAT, self.threat_weight
         weight = max((self.insults.get(word[:n], 0.0) for n in self.lengths), default=0.0)
-        return (INSULT, weight) if weight else (symbol, 0.0)
+        if weight:
+            return INSULT, weight
+        symbol = THREAT if word.startswith(self.threats) else self.symbols.get(word, OTHER)
+        return symbol, self.threat_weight if symbol in (THREAT, TARGET) else 0.0
 
     def clauses(self, text: str) -> Iterator[tuple[str, float]]:
         """Clauses with an insult or a threat, and their scores."""
@@ -152,8 +169,7 @@ class Lexicon:
             for word in _WORD.findall(clause):
                 symbol, weight = self.read(word)
                 state, _, factor = GRAMMAR.steps[state][symbol]
-                # a threat hurts when it is aimed at someone
-                score += weight * factor * (0.2 if symbol == THREAT and factor <= 1 else 1)
+                score += weight * factor
             if score:
                 yield clause, score
 

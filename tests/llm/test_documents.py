@@ -205,6 +205,27 @@ def test_classifiers_on_held_out_labels(spark, module, label):
     assert _auc(rows["score"].to_numpy(), rows["label"].to_numpy()) > 0.9
 
 
+@pytest.mark.parametrize("text, score", [  # made-up clauses; "blockhead" is the only insult known here, of weight 4
+    ("I will kill you", 0.2 * 3 + 3),
+    ("Killing you is my plan", 0.2 * 3 + 3),
+    ("you always kill time", 1.5 * 0.2 * 3),
+    ("I will not kill you", 0.4 * (0.2 * 3 + 3)),
+    ("he said I will kill you", 0.6 * (0.2 * 3 + 3)),
+    ("a blockhead", 4),
+    ("you are a blockhead", 1.5 * 4),
+    ("blockheads like you", 4 + 0.5 * 3),
+    ("you are not a blockhead", 1.5 * 0.4 * 4),
+    ("they called him a blockhead", 0.6 * 4),
+    ("they never said you are a blockhead", 1.5 * 0.6 * 4),
+    ("you know. a blockhead", 4),
+    ("the skills that you learn", 0),
+    ("", 0),
+])
+def test_clause_scores_by_hand(text, score):
+    clauses = list(toxicity.Lexicon({"blockhead": 4.0}).clauses(text))
+    assert sum(value for _, value in clauses) == pytest.approx(score)
+
+
 def test_words_that_accompany_insults_are_none():
     stems, weights = ["insult", "insu", "slur", "copied"], np.array([8.0, 8.0, 7.0, 5.0])
     texts = [np.array(own) for own in ([0, 1, 3], [0, 1, 3], [0, 1, 3], [0, 1, 2], [2], [])]
