@@ -3,20 +3,23 @@
 A benchmark item is cut into windows of ten consecutive words; a document holds
 an item's passage where all words of a window follow each other in it. Since
 every shingle of a window must then occur as well, it is enough to look for one:
-the shingle that is rarest in the corpus. Where a document has it, its place in
-the window says where the window would begin; that must lie within the document,
-and the words there are compared one by one.
+the shingle that comes first when all are ordered by rarity in the corpus.
+Documents and windows are joined on it. Its place in the window says where the
+window would begin; that must lie within the document, and the words there are
+compared one by one.
+
+Both sides stay distributed. The driver and the workers only hold a filter of a
+fixed size, which keeps most shingles of the documents out of the joins.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.store import stored
@@ -24,18 +27,14 @@ from markbook.llm.words import ALPHANUMERIC, mixed, text_slices, words_of
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-# Benchmark text that is indexed and sent to the workers at once. A larger
-# benchmark takes several passes over the documents.
-BLOCK_BYTES = 1 << 20
-
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_FILTER_BITS = 20
+# Bits of the filter: 8 MB at any size of the benchmark. A larger benchmark lets more
+# shingles pass that no window has; the join drops them.
+FILTER_BITS = 26
 
-
-def item_windows(text: str | None, window_words: int = WINDOW_WORDS) -> set[tuple[bytes, ...]]:
-    """All windows of an item; a shorter item is one window, one without words has none."""
-    words = _WORD.findall((text or "").encode().lower())
-    return {tuple(words[i : i + window_words]) for i in range(max(1, len(words) - window_words + 1))} - {()}
+# The same words as ``ALPHANUMERIC``, in either case.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_PART_BITS = 15  # what one value of bitmap_construct_agg holds
+_BATCH_ROWS = 10_000
 
 
 def _shingles(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -46,130 +45,121 @@ def _shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     return runs
 
 
-def _hashed(words: tuple[bytes, ...]) -> np.ndarray:
-    data = np.frombuffer(b" ".join(words), np.uint8)
-    return words_of(data, np.array([0, len(data)]), ALPHANUMERIC).hash
-
+def _word_ranges(row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each text, and the one after its last."""
+    end = np.searchsorted(row, np.arange(rows), "right")
+    return np.r_[0, end[:-1]], end
+
+
+def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each item; a shorter item is one window, one without words has none."""
+    for batch in batches:
+        for row, data, bounds in text_slices(batch.column("text")):
+            words, lower = words_of(data, bounds, ALPHANUMERIC), data.tobytes().lower()
+            for i, (first, end) in enumerate(zip(*_word_ranges(words.row, len(bounds) - 1))):
+                size, n = min(WINDOW_WORDS, end - first), min(SHINGLE_WORDS, end - first)
+                runs = _shingles(words.hash[first:end], n).view(np.int64)
+                own = [lower[a:b] for a, b in zip(words.start[first:end], words.end[first:end])]
+                starts = range(len(own) - size + 1 if own else 0)
+                for k in range(0, len(starts), _BATCH_ROWS):
+                    part = starts[k : k + _BATCH_ROWS]
+                    yield pa.RecordBatch.from_pydict({
+                        "item": pa.array([batch.column("item")[row + i].as_py()] * len(part), pa.string()),
+                        "window": pa.array([b" ".join(own[j : j + size]) for j in part], pa.string()),
+                        "size": pa.array([size] * len(part), pa.int32()),
+                        "shingles": pa.array([runs[j : j + size - n + 1] for j in part], pa.list_(pa.int64())),
+                    })
+
+
+def _filter_of(shingles: DataFrame) -> Broadcast:
+    """A bit array, sent to the workers, with the leading bits of every ``shingle`` set."""
+    bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    parts = shingles.groupBy(F.shiftright(bit, _PART_BITS)).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << _PART_BITS) - 1)))
+    )
+    bits = np.zeros((1 << FILTER_BITS - _PART_BITS, (1 << _PART_BITS) // 8), np.uint8)
+    for number, part in parts.collect():  # 2,048 rows of 4 KB at most
+        bits[number] = np.frombuffer(part, np.uint8)
+    return shingles.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _passing(texts: pa.Array, bits: np.ndarray, lengths: list[int]) -> Iterator[tuple]:
+    """Shingles of the texts that pass the filter: a slice's first row, bytes, bounds and
+    words, with the first word and hash of each shingle."""
+    for row, data, bounds in text_slices(texts):
+        words = words_of(data, bounds, ALPHANUMERIC)
+        for n in lengths:
+            runs = _shingles(words.hash, n)
+            bit = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            at = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            at = at[words.row[at] == words.row[at + n - 1]]
+            yield row, data, bounds, words, at, runs[at].view(np.int64)
+
+
+def _count_shingles(bits: Broadcast, lengths: list[int]):
+    """How often the texts have each shingle that passes, slice by slice."""
 
-class _Lookup:
-    """Finds a fixed set of hashes in large arrays."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.unique(hashes)
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, hashes in _passing(batch.column("text"), bits.value, lengths):
+                found, times = np.unique(hashes, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"shingle": found, "times": times.astype(np.int64)})
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions that hold one of the hashes, and the number of each in ``self.hashes``."""
-        at = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
-        number = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
-        same = self.hashes[number] == hashes[at]
-        return at[same], number[same]
+    return run
 
 
-def _count_shingles(text: str, lookups: dict[int, _Lookup]):
-    """How often the texts of a partition have each of the shingles looked for."""
+def _find_shingles(bits: Broadcast, lengths: list[int]):
+    """Each shingle that passes, with the words around it that a window could cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {n: np.zeros(len(lookup.hashes), np.int64) for n, lookup in lookups.items()}
         for batch in batches:
-            for _, data, bounds in text_slices(batch.column(text)):
-                words = words_of(data, bounds, ALPHANUMERIC)
-                for n, lookup in lookups.items():
-                    at, number = lookup.find(_shingles(words.hash, n))
-                    whole = words.row[at] == words.row[at + n - 1]
-                    counts[n] += np.bincount(number[whole], minlength=len(counts[n]))
-        for n, count in counts.items():
-            some = np.flatnonzero(count)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(some), n)), pa.array(some), pa.array(count[some])], ["n", "number", "times"]
-            )
+            for row, data, bounds, words, at, hashes in _passing(batch.column("text"), bits.value, lengths):
+                first, end = _word_ranges(words.row, len(bounds) - 1)
+                first, end = first[words.row[at]], end[words.row[at]]
+                low, high = np.maximum(first, at - WINDOW_WORDS + 1), np.minimum(end, at + WINDOW_WORDS)
+                for k in range(0, len(at), _BATCH_ROWS):
+                    part = slice(k, k + _BATCH_ROWS)
+                    around = [
+                        b" ".join(data[a:b].tobytes().lower() for a, b in zip(words.start[i:j], words.end[i:j]))
+                        for i, j in zip(low[part], high[part])
+                    ]
+                    yield pa.RecordBatch.from_pydict({
+                        "digest": batch.column("digest").take(pa.array(row + words.row[at[part]])),
+                        "shingle": hashes[part],
+                        "at": pa.array(at[part] - first[part], pa.int32()),
+                        "before": pa.array(at[part] - low[part], pa.int32()),
+                        "around": pa.array(around, pa.string()),
+                    })
 
     return run
 
 
-class _Index:
-    """Windows by the hash of their rarest shingle."""
-
-    def __init__(self, docs: DataFrame, text: str, windows: dict[tuple[bytes, ...], set[str]]):
-        self.windows = list(windows.items())
-        shingles = [_shingles(_hashed(w), min(SHINGLE_WORDS, len(w))) for w in windows]
-        lengths = [min(SHINGLE_WORDS, len(w)) for w in windows]
-        by_length = {
-            n: _Lookup(np.concatenate([s for s, length in zip(shingles, lengths) if length == n])) for n in set(lengths)
-        }
-        times = {n: np.zeros(len(lookup.hashes), np.int64) for n, lookup in by_length.items()}
-        counted = docs.select(text).mapInArrow(_count_shingles(text, by_length), "n long, number long, times long")
-        totals = counted.groupBy("n", "number").agg(F.sum("times"))
-        for n, number, total in totals.collect() if windows else []:
-            times[n][number] = total
-        chosen = defaultdict(lambda: defaultdict(list))
-        for i, (own, n) in enumerate(zip(shingles, lengths)):
-            rarity = times[n][np.searchsorted(by_length[n].hashes, own)]
-            place = int(np.argmin(rarity))
-            if rarity[place]:  # else the window is in no document
-                chosen[n][int(own[place])].append((place, i))
-        self.lookups = {n: _Lookup(np.array(list(by), np.uint64)) for n, by in chosen.items()}
-        self.places = {n: [by[int(h)] for h in self.lookups[n].hashes] for n, by in chosen.items()}
-
-    def matches(self, data: np.ndarray, words, last: np.ndarray) -> Iterator[tuple[int, int]]:
-        """First word and number of each window found. ``last``: by row, the end of its words."""
-        for n, lookup in self.lookups.items():
-            for at, number in zip(*(x.tolist() for x in lookup.find(_shingles(words.hash, n)))):
-                row = words.row[at]
-                for place, i in self.places[n][number]:
-                    window = self.windows[i][0]
-                    first = at - place
-                    if first < 0 or words.row[first] != row or first + len(window) > last[row]:
-                        continue
-                    if all(
-                        data[words.start[first + k] : words.end[first + k]].tobytes().lower() == word
-                        for k, word in enumerate(window)
-                    ):
-                        yield first, i
-
-
-def _passages(index) -> Column:
-    """A function of the text: number of words, places of words inside a passage, items."""
-
-    @F.arrow_udf("n_words long, hit_words array<int>, items array<string>")
-    def of_texts(texts: pa.Array) -> pa.Array:
-        found = index.value
-        n_words, hits, items = [], [], []
-        for _, data, bounds in text_slices(texts):
-            words = words_of(data, bounds, ALPHANUMERIC)
-            last = np.searchsorted(words.row, np.arange(len(bounds) - 1), "right")
-            first = np.r_[0, last[:-1]]
-            n_words.append(last - first)
-            own = defaultdict(lambda: (set(), set()))
-            for begin, i in found.matches(data, words, last):
-                row = int(words.row[begin])
-                window, names = found.windows[i]
-                own[row][0].update(range(begin - int(first[row]), begin - int(first[row]) + len(window)))
-                own[row][1].update(names)
-            for row in range(len(bounds) - 1):
-                hits.append(sorted(own[row][0]) if row in own else [])
-                items.append(sorted(own[row][1]) if row in own else [])
-        n_words = np.concatenate(n_words) if n_words else np.array([], np.int64)
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-            ["n_words", "hit_words", "items"],
-        )
-
-    return of_texts
-
-
-def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[dict[tuple[bytes, ...], set[str]]]:
-    """The items' windows with the ids of their items, some megabytes of text at a time."""
-    windows, size = defaultdict(set), 0
-    for name, passage in items.select(F.col(item_id).cast("string"), text).toLocalIterator():
-        for window in item_windows(passage):
-            windows[window] |= {name} - {None}
-        size += len(passage or "")
-        if size > BLOCK_BYTES:
-            yield dict(windows)
-            windows, size = defaultdict(set), 0
-    yield dict(windows)
+def _rarest_shingles(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each different window that may occur in the texts, with its rarest shingle and that one's place."""
+    bits = _filter_of(windows.select(F.explode("shingles").alias("shingle")))
+    counted = texts.select("text").mapInArrow(_count_shingles(bits, lengths), "shingle long, times long")
+    counted = counted.groupBy("shingle").agg(F.sum("times").alias("times"))
+    each = windows.dropDuplicates(["window"]).select("window", "size", F.posexplode("shingles").alias("place", "shingle"))
+    order = F.struct(F.coalesce("times", F.lit(0)).alias("times"), "shingle", "place")
+    first = each.join(counted, "shingle", "left").groupBy("window", "size").agg(F.min(order).alias("first"))
+    return first.where("first.times > 0").select(
+        F.monotonically_increasing_id().alias("number"), "window", "size", "first.shingle", "first.place"
+    )
+
+
+def _matches(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Windows (by ``number``) in texts (by ``digest``), with the place of their first word."""
+    bits = _filter_of(windows)
+    found = texts.mapInArrow(
+        _find_shingles(bits, lengths), "digest binary, shingle long, at int, before int, around string"
+    )
+    begin = F.col("before") - F.col("place")
+    words = F.slice(F.split("around", " "), F.greatest(begin, F.lit(0)) + 1, F.col("size"))
+    return (
+        found.join(windows, "shingle")
+        .where((begin >= 0) & (F.array_join(words, " ") == F.col("window")))
+        .select("digest", "number", (F.col("at") - F.col("place")).alias("begin"), "size")
+    )
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text",
@@ -181,20 +171,37 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text",
     Words are runs of letters, digits and non-ASCII characters, ASCII letters
     lower-cased. A null or empty text has no words; an item without words has no
     windows; an item without id marks words but is not named. Repeated items are
-    named once. Columns of ``docs`` are kept as they are, one named ``passages``
-    excepted.
+    named once; without items nothing is marked. Columns of ``docs`` are kept as they
+    are, one named ``passages`` excepted. Rows are told apart by a digest of their text
+    alone, so ids may repeat or be missing.
     """
-    passages = None
-    for windows in _blocks(items, item_id, item_text):
-        if passages is not None:
-            docs = stored(docs, "passages")
-        index = docs.sparkSession.sparkContext.broadcast(_Index(docs, text, windows))
-        found = _passages(index)(F.col(text))
-        if passages is not None:
-            found = F.struct(
-                found["n_words"].alias("n_words"),
-                F.array_sort(F.array_union("passages.hit_words", found["hit_words"])).alias("hit_words"),
-                F.array_sort(F.array_union("passages.items", found["items"])).alias("items"),
-            )
-        docs = passages = docs.withColumn("passages", found)
-    return docs
+    digest = F.unhex(F.sha2(F.col(text), 256))
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"))
+    items = items.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
+    windows = stored(
+        items.mapInArrow(_cut_windows, "item string, window string, size int, shingles array<long>"), "item_windows"
+    )
+    sizes = windows.select(F.least("size", F.lit(SHINGLE_WORDS))).distinct().collect()  # three at most
+    lengths = sorted(size for size, in sizes)
+    rarest = stored(_rarest_shingles(texts, windows, lengths), "rarest_shingles")
+    matches = stored(_matches(texts, rarest, lengths), "matches")
+
+    named = windows.select("window", "item").dropna().distinct().join(rarest, "window").select("number", "item")
+    names = matches.select("digest", "number").distinct().join(named, "number")
+    names = names.groupBy("digest").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    spans = matches.groupBy("digest").agg(F.collect_set(F.struct("begin", "size")).alias("spans"))
+    places = F.transform("spans", lambda s: F.sequence(s["begin"], s["begin"] + s["size"] - 1))
+    found = spans.join(names, "digest", "left").select(
+        "digest", F.array_sort(F.array_distinct(F.flatten(places))).alias("hit_words"), "items"
+    )
+
+    n_words = F.coalesce(F.regexp_count(F.col(text), F.lit(_WORD)), F.lit(0)).cast("long")
+    docs = docs.withColumn("passages", F.struct(n_words.alias("n_words"), digest.alias("digest")))
+    return docs.join(found, docs["passages"]["digest"] == found["digest"], "left").select(
+        *(docs[f"`{name}`"] for name in docs.columns if name.lower() != "passages"),
+        F.struct(
+            docs["passages"]["n_words"].alias("n_words"),
+            F.coalesce(found["hit_words"], F.array().cast("array<int>")).alias("hit_words"),
+            F.coalesce(found["items"], F.array().cast("array<string>")).alias("items"),
+        ).alias("passages"),
+    )

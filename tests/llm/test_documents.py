@@ -69,19 +69,39 @@ def test_near_duplicates_of_odd_rows(docs, texts):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def item_windows(text: str | None) -> set[tuple[bytes, ...]]:
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    return {tuple(words[i : i + 10]) for i in range(max(1, len(words) - 9))} - {()}
+
+
 def test_benchmark_passages_equal_a_scan(spark, docs, texts):
     passage = texts[5][1].split()
-    items = [(1, " ".join(passage[20:45])), (2, "Alpha"), (3, None), (3, ""), (4, "words that no text has at all")]
+    items = [
+        (1, " ".join(passage[20:45])), (2, "Alpha"), (3, None), (3, ""), (4, "words that no text has at all"),
+        (5, " ".join(passage[30:60]).upper()), (5, "beta GAMMA"), (6, texts[6][1]), (6, texts[6][1]),
+        (None, " - ".join(passage[100:115])), (7, "ünïcode Wörds: don't stop"), (8, " ".join(passage[-12:] + ["more"])),
+    ]
+    docs = docs.withColumn("items", F.lit("own")).withColumn("digest", F.lit(1)).withColumn("a.b", F.lit(2))
     found = decontaminate.benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
-    rows = {r["doc_id"]: r["passages"] for r in found.where("doc_id is not null").collect()}
-    windows = [(str(i), w) for i, t in items for w in decontaminate.item_windows(t)]
+    assert found.columns == ["doc_id", "text", "items", "digest", "a.b", "passages"]
+    got = found.collect()
+    assert len(got) == len(texts)
+    rows = {r["doc_id"]: r["passages"] for r in got}
+    windows = [(i, w) for i, t in items for w in item_windows(t)]
     for doc_id, text, _ in texts:
         words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
         at = [(i, k, len(w)) for i, w in windows for k in range(len(words)) if tuple(words[k : k + len(w)]) == w]
-        if doc_id is not None:
-            assert rows[doc_id]["n_words"] == len(words)
-            assert rows[doc_id]["hit_words"] == sorted({k + j for _, k, n in at for j in range(n)})
-            assert rows[doc_id]["items"] == sorted({i for i, _, _ in at})
+        assert rows[doc_id]["n_words"] == len(words)
+        assert rows[doc_id]["hit_words"] == sorted({k + j for _, k, n in at for j in range(n)})
+        assert rows[doc_id]["items"] == sorted({str(i) for i, _, _ in at if i})
+
+
+def test_benchmark_passages_of_empty_tables(spark, docs, texts):
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert [r["n"] for r in decontaminate.benchmark_passages(docs, none).selectExpr(
+        "size(passages.hit_words) n").collect()] == [0] * len(texts)
+    some = spark.createDataFrame([(1, "alpha")], "item_id long, text string")
+    assert decontaminate.benchmark_passages(docs.limit(0), some).count() == 0
 
 
 def test_token_files_give_back_every_text(spark, docs, texts, tokenizer_file, scratch):
