@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.store import stored
-from markbook.llm.words import ALPHANUMERIC, mixed, text_slices, words_of
+from markbook.llm.words import ALPHANUMERIC, mixed, text_slices, word_spans, words_of
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -31,8 +31,6 @@ SHINGLE_WORDS = 3
 # shingles pass that no window has; the join drops them.
 FILTER_BITS = 26
 
-# The same words as ``ALPHANUMERIC``, in either case.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _PART_BITS = 15  # what one value of bitmap_construct_agg holds
 _BATCH_ROWS = 10_000
 
@@ -51,6 +49,14 @@ def _word_ranges(row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[0, end[:-1]], end
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    counts = [np.array([], np.int64)]
+    for _, data, bounds in text_slices(texts):
+        start, _ = word_spans(ALPHANUMERIC[data], bounds)
+        counts.append(np.diff(np.searchsorted(start, bounds)))
+    return pa.array(np.concatenate(counts), pa.int64())
+
+
 def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows of each item; a shorter item is one window, one without words has none."""
     for batch in batches:
@@ -195,7 +201,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text",
         "digest", F.array_sort(F.array_distinct(F.flatten(places))).alias("hit_words"), "items"
     )
 
-    n_words = F.coalesce(F.regexp_count(F.col(text), F.lit(_WORD)), F.lit(0)).cast("long")
+    n_words = F.arrow_udf(_count_words, "long")(F.col(text))
     docs = docs.withColumn("passages", F.struct(n_words.alias("n_words"), digest.alias("digest")))
     return docs.join(found, docs["passages"]["digest"] == found["digest"], "left").select(
         *(docs[f"`{name}`"] for name in docs.columns if name.lower() != "passages"),

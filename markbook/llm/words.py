@@ -91,14 +91,18 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mixed(hashes)
 
 
+def word_spans(folded: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts that ``bounds`` marks start and end; separators are zero in ``folded``."""
+    inside = np.r_[False, folded != 0, False]
+    breaks = np.zeros(len(folded) + 1, bool)
+    breaks[bounds] = True
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | breaks)), np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
+
+
 def words_of(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:
     """The words of the texts that ``bounds`` marks in ``data``, with bytes folded by ``table``."""
     folded = table[data]
-    inside = np.r_[False, folded != 0, False]
-    breaks = np.zeros(len(data) + 1, bool)
-    breaks[bounds] = True
-    start = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
-    end = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
+    start, end = word_spans(folded, bounds)
     row = np.searchsorted(bounds, start, "right") - 1
     return Words(row, start, end, span_hashes(folded, start, end))
 
