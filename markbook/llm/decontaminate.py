@@ -8,8 +8,8 @@ Documents and windows are joined on it. Its place in the window says where the
 window would begin; that must lie within the document, and the words there are
 compared one by one.
 
-Both sides stay distributed. The driver and the workers only hold a filter of a
-fixed size, which keeps most shingles of the documents out of the joins.
+Both sides stay distributed. The driver and the workers only hold filters of a
+fixed size, which keep most shingles and documents out of the joins.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from markbook.llm.words import ALPHANUMERIC, mixed, text_slices, word_spans, wor
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-# Bits of the filter: 8 MB at any size of the benchmark. A larger benchmark lets more
-# shingles pass that no window has; the join drops them.
+# Bits of a filter, as a power of two: 8 MB at any size of the tables. The more values it holds,
+# the more others pass it, too; the joins tell them apart.
 FILTER_BITS = 26
 
 _PART_BITS = 15  # what one value of bitmap_construct_agg holds
@@ -77,16 +77,30 @@ def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     })
 
 
-def _filter_of(shingles: DataFrame) -> Broadcast:
-    """A bit array, sent to the workers, with the leading bits of every ``shingle`` set."""
-    bit = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    parts = shingles.groupBy(F.shiftright(bit, _PART_BITS)).agg(
+def _filter_of(hashes: DataFrame) -> Broadcast:
+    """A bit array, sent to the workers, with a bit set for each value of the one column."""
+    bit = F.shiftrightunsigned(hashes.columns[0], 64 - FILTER_BITS)
+    parts = hashes.groupBy(F.shiftright(bit, _PART_BITS)).agg(
         F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << _PART_BITS) - 1)))
     )
     bits = np.zeros((1 << FILTER_BITS - _PART_BITS, (1 << _PART_BITS) // 8), np.uint8)
     for number, part in parts.collect():  # 2,048 rows of 4 KB at most
         bits[number] = np.frombuffer(part, np.uint8)
-    return shingles.sparkSession.sparkContext.broadcast(bits.ravel())
+    return hashes.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = (hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _passing_hashes(bits: Broadcast):
+    """The filter as a function of a column of hashes."""
+
+    def run(hashes: pa.Array) -> pa.Array:
+        return pa.array(_passes(bits.value, hashes.to_numpy(zero_copy_only=False)))
+
+    return F.arrow_udf(run, "boolean")
 
 
 def _passing(texts: pa.Array, bits: np.ndarray, lengths: list[int]) -> Iterator[tuple]:
@@ -96,8 +110,7 @@ def _passing(texts: pa.Array, bits: np.ndarray, lengths: list[int]) -> Iterator[
         words = words_of(data, bounds, ALPHANUMERIC)
         for n in lengths:
             runs = _shingles(words.hash, n)
-            bit = (runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            at = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            at = np.flatnonzero(_passes(bits, runs))
             at = at[words.row[at] == words.row[at + n - 1]]
             yield row, data, bounds, words, at, runs[at].view(np.int64)
 
@@ -155,7 +168,7 @@ def _rarest_shingles(texts: DataFrame, windows: DataFrame, lengths: list[int]) -
 
 def _matches(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """Windows (by ``number``) in texts (by ``digest``), with the place of their first word."""
-    bits = _filter_of(windows)
+    bits = _filter_of(windows.select("shingle"))
     found = texts.mapInArrow(
         _find_shingles(bits, lengths), "digest binary, shingle long, at int, before int, around string"
     )
@@ -203,11 +216,17 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text",
 
     n_words = F.arrow_udf(_count_words, "long")(F.col(text))
     docs = docs.withColumn("passages", F.struct(n_words.alias("n_words"), digest.alias("digest")))
-    return docs.join(found, docs["passages"]["digest"] == found["digest"], "left").select(
-        *(docs[f"`{name}`"] for name in docs.columns if name.lower() != "passages"),
-        F.struct(
-            docs["passages"]["n_words"].alias("n_words"),
-            F.coalesce(found["hit_words"], F.array().cast("array<int>")).alias("hit_words"),
-            F.coalesce(found["items"], F.array().cast("array<string>")).alias("items"),
-        ).alias("passages"),
-    )
+    # most documents match nothing and need no shuffle
+    may_match = _passing_hashes(_filter_of(matches.select(F.xxhash64("digest"))))(F.xxhash64(digest))
+    return _with_passages(docs.where(may_match), found).union(_with_passages(docs.where(~may_match), None))
+
+
+def _with_passages(docs: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``docs`` with what was ``found`` for the digests of their texts, nothing if that is None."""
+    kept = [docs[f"`{name}`"] for name in docs.columns if name.lower() != "passages"]
+    n_words, words, items = docs["passages"]["n_words"], F.array().cast("array<int>"), F.array().cast("array<string>")
+    if found is not None:
+        docs = docs.join(found, docs["passages"]["digest"] == found["digest"], "left")
+        words, items = F.coalesce(found["hit_words"], words), F.coalesce(found["items"], items)
+    passages = F.struct(n_words.alias("n_words"), words.alias("hit_words"), items.alias("items"))
+    return docs.select(*kept, passages.alias("passages"))
