@@ -73,3 +73,22 @@ def test_reads_a_line_with_very_many_holders(spark):
     line = f"01\tclass01,max:{holders}:90,min:201501060101 AB:5,avg:50"
     rows = spark.createDataFrame([(line, "report")], "value string, source_file string")
     assert [len(r["max_holders"]) for r in read_class_stats_report(rows).collect()] == [100_000]
+
+
+def test_a_report_is_its_folders_only_file(spark, scratch):
+    names = ["2024/A 1/file7.txt", "é=%:#?*'\"{[^]}\\.txt", "tab\there", "long", None, ""]
+    sizes = {name: 25_000 if name == "long" else 3 for name in names}  # the long one spans several batches
+    rows = spark.createDataFrame([(name, n) for name, n in sizes.items()], "source_file string, n int").selectExpr(
+        "source_file", "explode(sequence(n, 1)) AS line_no")
+    out = os.path.join(scratch, "reports #1")
+    files.write_numbered_reports(rows.selectExpr("*", "if(line_no = 2, null, concat('line ', line_no)) AS line"), out)
+    written = [d for d in os.listdir(out) if d.startswith("source_file=")]
+    assert len(written) == 5 and os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert all(name.startswith("part-") for d in written for name in os.listdir(os.path.join(out, d)))
+    got = defaultdict(list)
+    for r in files.read_numbered_reports(spark, out).collect():
+        got[r["source_file"]].append((r["line_no"], r["line"]))
+    line = lambda i: "" if i == 2 else f"line {i}"
+    for name in names[:4]:
+        assert sorted(got[name]) == [(i, line(i)) for i in range(1, sizes[name] + 1)]
+    assert sorted(text for _, text in got[None]) == sorted([line(1), line(2), line(3)] * 2)
