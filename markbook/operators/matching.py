@@ -10,6 +10,10 @@ from markbook.operators.joins import join_summary, sized
 from markbook.operators.records import parse_scores
 
 
+# Students that one task compares, each once for every digit of a part of its id; sorting them fits in memory.
+STUDENTS_PER_TASK = 250_000
+
+
 def misspelt_students(records: DataFrame, most_edits: int = 2) -> DataFrame:
     """Pairs of records that look like one student entered twice with typing errors.
 
@@ -18,26 +22,29 @@ def misspelt_students(records: DataFrame, most_edits: int = 2) -> DataFrame:
     length. Records with the same id and name count once; null ids or names match nothing.
     Returns ``student_id, name, other_id, other_name, n_edits``, smaller id first.
 
-    Two such ids are equal once that digit is left out. So each record is joined by
-    hashes of its id without each digit in turn; at most ten ids share one, and no hash
-    is shared by all. Ids and names are then compared exactly.
+    Two such ids agree in their first or in their second part, so each record is sent to
+    the tasks of these two parts only. There, each record meets those whose ids are equal once the same
+    digit is left out: at most ten ids, found by a hash and then compared exactly.
     """
-    def without_digit(student_id: str) -> list[F.Column]:
-        text, place = F.col(student_id), F.col("place")
-        return [F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text))]
-
-    students = records.select("student_id", "name").dropna().distinct().where("student_id <> ''")
+    def without(text: str, first: str, last: str) -> list[F.Column]:
+        return [F.substring(text, F.lit(1), F.col(first) - 1), F.substring(text, F.col(last) + 1, F.length(text))]
+
+    students = sized(records.select("student_id", "name").dropna().distinct().where("student_id <> ''"))
+    n_tasks = max(students.sparkSession.sparkContext.defaultParallelism, 2 * students.count() // STUDENTS_PER_TASK)
+    cut, length = F.floor(F.length("student_id") * 0.6).cast("int"), F.length("student_id")
+    parts = F.array(F.struct(F.lit(1).alias("first"), cut.alias("last")), F.struct((cut + 1).alias("first"), length.alias("last")))
+    sent = students.select("*", F.inline(parts)).withColumn("rest", F.xxhash64("first", *without("student_id", "first", "last")))
     is_digit = lambda place: F.substring(F.col("student_id"), place, F.lit(1)).between("0", "9")
-    places = F.filter(F.sequence(F.lit(1), F.length("student_id")), is_digit)
-    keyed = students.select("*", F.explode(places).alias("place"))
-    keyed = keyed.select(F.xxhash64("place", *without_digit("student_id")).alias("key"), "place", "student_id", "name")
-    other = keyed.select("key", F.col("student_id").alias("other_id"), F.col("name").alias("other_name"))
+    places = F.filter(F.sequence(F.lit(1), length), lambda place: place.between(F.col("first"), F.col("last")) & is_digit(place))
+    keyed = sent.repartition(n_tasks, "rest").select("rest", "student_id", "name", F.explode(places).alias("place"))
+    keyed = keyed.withColumn("key", F.xxhash64("place", *without("student_id", "place", "place")))
+    alike = F.collect_list(F.struct(F.col("student_id").alias("other_id"), F.col("name").alias("other_name")))
+    met = keyed.withColumn("alike", alike.over(Window.partitionBy("rest", "key"))).where(F.size("alike") > 1)
     longest = F.greatest(F.length("name"), F.length("other_name"))
-    # every record is there once for each digit, which size estimates miss, so neither side is broadcast
-    pairs = keyed.join(other.hint("merge"), "key").where(
+    pairs = met.select("student_id", "name", "place", F.inline("alike")).where(
         (F.col("student_id") < F.col("other_id")) & (F.abs(F.length("name") - F.length("other_name")) <= most_edits)
         & F.levenshtein("name", "other_name", most_edits).between(1, F.least(F.lit(most_edits), F.floor(longest / 3)))
-        & (F.struct(*without_digit("student_id")) == F.struct(*without_digit("other_id")))
+        & (F.struct(*without("student_id", "place", "place")) == F.struct(*without("other_id", "place", "place")))
     )
     return pairs.select("student_id", "name", "other_id", "other_name",
                         F.levenshtein("name", "other_name", most_edits).alias("n_edits"))

@@ -82,6 +82,15 @@ def test_misspelt_students_equal_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == _misspelt(made | {("1", "ABCD")}) != set()
 
 
+def test_misspelt_students_shuffles_no_record_once_a_digit(spark):
+    ids = ["1", "2", "12", "13", "23", "2015010601", "2015010701", "2915010601", "2015010602", "A015010601"]
+    rows = spark.createDataFrame([(i, name) for i in ids for name in ("ANNA", "ANNE")], "student_id string, name string")
+    found = matching.misspelt_students(rows)
+    assert {tuple(r) for r in found.collect()} == _misspelt({tuple(r) for r in rows.collect()}) != set()
+    exchanges = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Repartition" in x or "Join" in x]
+    assert len(exchanges) == 1 and "rest" in exchanges[0]
+
+
 def test_misspelt_students_of_the_files(spark, sf_small):
     _, rows = duck_rows(sf_small, lines_sql.PARSE_SCORES)
     assert {tuple(r) for r in lines.misspelt_students(spark, sf_small).collect()} == _misspelt({r[:2] for r in rows})
