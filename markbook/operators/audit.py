@@ -45,15 +45,22 @@ def line_status_summary(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
-    """Student ids in two or more records, with their distinct scores and files."""
+    """Student ids in two or more records, with their distinct scores and files.
+
+    Most ids occur once. Records are shuffled by id first and single ones dropped there, so
+    no task gathers the ids of all records that it reads.
+    """
+    by_id = records.select("student_id", "score", "source_file").repartition("student_id")
+    n_records = F.count(F.lit(1)).over(Window.partitionBy("student_id"))
     return (
-        records.groupBy("student_id")
+        by_id.withColumn("n_records", n_records)
+        .where(F.col("n_records") >= 2)
+        .groupBy("student_id")
         .agg(
             F.count(F.lit(1)).alias("n_records"),
             F.count_distinct("score").alias("n_scores"),
             F.count_distinct("source_file").alias("n_files"),
         )
-        .where(F.col("n_records") >= 2)
     )
 
 

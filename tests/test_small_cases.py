@@ -165,3 +165,11 @@ def test_load_finishes_an_interrupted_replacement(spark, scratch, monkeypatch):
     for _ in range(2):
         ingest.load_score_lines(spark, again, table)
         assert found(ingest.landed_rows(spark, table), "student_id", "score") == [("201501060101", 75), ("201501060102", 60)]
+
+
+def test_duplicate_records_drop_single_ids_before_they_count_distinct_values(spark):
+    rows = [("a", 1, "x"), ("a", None, "y"), ("a", 1, "y"), ("b", 2, "x"), (None, 3, "x"), (None, 4, "x")]
+    found = audit.duplicate_records(spark.createDataFrame(rows, "student_id string, score int, source_file string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 3, 1, 2), (None, 2, 2, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Expand") < plan.find("Repartition")
