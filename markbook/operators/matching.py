@@ -63,12 +63,14 @@ def shared_students(records: DataFrame, log2_size: int = SKETCH_LOG2_SIZE) -> Da
     where they have none in common. Counts are exact while both units together have no more
     than ``2 ** log2_size`` students.
 
-    The records are read once, into a sketch of fixed size per unit; pairs only compare sketches.
+    The records are read once, into a sketch of fixed size per unit; pairs only compare sketches,
+    in a few tasks for each core however many units there are.
     """
     unit = F.regexp_extract("source_file", UNIT_PATTERN, 2)
     sketches = records.groupBy(unit.alias("unit")).agg(F.theta_sketch_agg("student_id", log2_size).alias("students"))
-    a = sized(sketches)
-    b = a.select(F.col("unit").alias("unit_b"), F.col("students").alias("others"))
+    sketches = sized(sketches)
+    a = sketches.repartition(4 * sketches.sparkSession.sparkContext.defaultParallelism, "unit")
+    b = sketches.select(F.col("unit").alias("unit_b"), F.col("students").alias("others")).coalesce(1).hint("shuffle_replicate_nl")
     common = F.theta_sketch_estimate(F.theta_intersection("students", "others"))
     return a.join(b, F.col("unit") < F.col("unit_b")).select(F.col("unit").alias("unit_a"), "unit_b", common.alias("n_shared"))
 

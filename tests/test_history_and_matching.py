@@ -225,3 +225,14 @@ def test_tables_without_rows(spark):
     for found in (matching.misspelt_students(records), matching.shared_students(records),
                   history.class_average_shifts(records), intervals.class_average_intervals(records)):
         assert found.collect() == []
+
+
+def test_shared_students_compares_pairs_in_a_few_tasks_a_core(spark):
+    ids = spark.range(60).selectExpr("string(id div 2) AS student_id", "concat('2024/', id % 30, '/file1.txt') AS source_file")
+    cores, limit = spark.sparkContext.defaultParallelism, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for the sketches of very many units
+    try:
+        assert cores <= matching.shared_students(ids).rdd.getNumPartitions() <= 4 * cores
+    finally:
+        spark.conf.set(limit, before)
