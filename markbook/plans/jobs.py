@@ -101,8 +101,10 @@ PARSED = T.StructType([
 
 def _parse_once(spark: SparkSession, lines: DataFrame) -> str:
     """Parse the current copies once into a columnar table in the shared
-    checkpoint folder: records under ``kind=record``, lines to set aside under
-    ``kind=quarantine``. Every later pass scans only the columns it needs."""
+    checkpoint folder: records have ``kind`` ``record``, lines to set aside
+    ``quarantine``. Every later pass scans only the columns it needs.
+
+    The kind is a plain column: folders per kind would make each task sort all its rows first."""
     path = fresh_dir(spark, "parsed-lines")
     tok = records.tokenized_lines(records.current_copies(lines)).where(F.col("status") != "blank")
     keep = F.col("status").isin(*records.KEPT_STATUSES)
@@ -117,7 +119,7 @@ def _parse_once(spark: SparkSession, lines: DataFrame) -> str:
         F.when(keep, score_value(F.get(toks, 2))).alias("score"),
         id_class(student_id).alias("class_id"),
         F.when(keep, F.lit("record")).otherwise(F.lit("quarantine")).alias("kind"),
-    ).write.partitionBy("kind").parquet(path)
+    ).write.parquet(path)
     return path
 
 

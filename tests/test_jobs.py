@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from markbook.plans import job_queries, job_queries_sql, jobs
 from markbook.sources.fs import exists
@@ -178,3 +179,11 @@ def test_redelivery_in_its_own_folder_replaces_the_copy(spark, scratch):
     lines = scan_score_files(spark, os.path.join(scratch, "landing"), strip_levels=1)
     rows = current_copies(lines).select("value", "source_file").collect()
     assert [tuple(r) for r in rows] == [("201501060101 AB 70", "2024/0001/file1.txt")]
+
+
+def test_parsed_lines_need_no_folder_per_kind(spark):
+    rows = [("201501060101 AB 90", "2015/0106/file1.txt"), ("201501060102 CD", "2015/0106/file1.txt")]
+    lines = spark.createDataFrame(rows, "value string, source_file string").withColumn("file_time", F.lit("2024-02-01").cast("timestamp"))
+    parsed = spark.read.parquet(jobs._parse_once(spark, lines))
+    assert sorted(r["kind"] for r in parsed.collect()) == ["quarantine", "record"]
+    assert not any("kind=" in name for name in parsed.inputFiles())
