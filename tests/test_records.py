@@ -189,3 +189,19 @@ def test_no_window_over_records_for_extremes(spark, sf_small):
     for name in ("class_top_scorers", "class_bottom_scorers", "class_stats", "overall_stats"):
         plan = getattr(exam, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "Window" not in plan, name
+
+
+def test_current_copies_of_many_files_sort_no_lines(spark):
+    n = 100_001
+    copy = F.explode(F.array(F.lit("2024-01-01"), F.lit("2024-01-02"))).alias("day")
+    lines = spark.range(n).select(F.col("id").cast("string").alias("source_file"), copy).select(
+        F.concat("source_file", F.lit(" "), "day").alias("value"), "source_file", F.col("day").cast("timestamp").alias("file_time"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = records.current_copies(lines)
+        assert "Sort" not in current._jdf.queryExecution().executedPlan().toString()
+        days = current.groupBy(F.substring_index("value", " ", -1).alias("day")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in days] == [("2024-01-02", n)]
