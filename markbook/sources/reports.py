@@ -102,14 +102,17 @@ def parse_class_grades_report(lines: DataFrame) -> DataFrame:
     """Grade report lines with five counts taken by position and a ``parsed`` flag.
 
     The text after the first tab splits on ',' into exactly five parts; each
-    must hold ':' and, after it, ASCII digits with spaces round them.
+    must hold ':' and, after it, ASCII digits with spaces round them. The parts and
+    the counts come out of one-row generators, so that a line is split and read once, not for
+    every test of a part.
     """
     df = _clean(lines)
     line = F.col("line")
     has_tab = F.instr(line, "\t") > 0
     rest = F.when(has_tab, F.substring(line, F.instr(line, "\t") + 1, 2147483647))
     parts = F.split(rest, ",")
-    df = df.select("*", F.when(has_tab, F.substring_index(line, "\t", 1)).alias("class_id"), parts.alias("__p"))
+    class_id = F.when(has_tab, F.substring_index(line, "\t", 1))
+    df = df.select("*", F.inline(F.array(F.struct(class_id.alias("class_id"), parts.alias("__p")))))
 
     def count_of(i):
         part = F.get(F.col("__p"), i)
@@ -117,7 +120,7 @@ def parse_class_grades_report(lines: DataFrame) -> DataFrame:
         return F.when(after.rlike(r"^[0-9]+\z"), after.try_cast("bigint"))
 
     counts = [count_of(i).alias(c) for i, c in enumerate(GRADE_COLUMNS)]
-    df = df.select("source_file", "line", "class_id", F.size("__p").alias("__n"), *counts)
+    df = df.select("source_file", "line", "class_id", F.size("__p").alias("__n"), F.inline(F.array(F.struct(*counts))))
     parsed = F.col("class_id").isNotNull() & (F.col("__n") == 5)
     for c in GRADE_COLUMNS:
         parsed = parsed & F.col(c).isNotNull()

@@ -169,6 +169,12 @@ def test_grade_report_reader_trims_spaces_only(spark):
     assert got == ["01"]
 
 
+def test_grade_report_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("01\tExcellent : 1,Good:2,Medium:3,Passing:4,Failed:5", "r")], "value string, source_file string")
+    for found in (report_files.read_class_grades_report(lines), report_files.rejected_class_grades_lines(lines)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_no_python_in_the_statistics_plans(spark):
     df = _scores(spark, [("a", "A", 90, "01")])
     for plan in (stats.class_stats(df), grades.class_grade_distribution(df), stats.overall_stats(df)):
