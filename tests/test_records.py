@@ -211,3 +211,20 @@ def test_current_copies_of_many_files_sort_no_lines(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert [tuple(r) for r in days] == [("2024-01-02", n)]
+
+
+def test_current_copies_of_large_files_sort_no_lines(spark):
+    """The list of files is over Spark's own limit for broadcasts, but has few rows beside the lines."""
+    rows = [(f"line {i}", f"2015/0106/file{i % 50}.txt", f"2024-01-0{1 + i % 2}") for i in range(300)]
+    rows += [(f"line {i}", f"2015/0106/file{i % 50}.txt", "2024-01-03") for i in range(300, 400)]
+    lines = spark.createDataFrame(rows, "value string, source_file string, day string").select(
+        "value", "source_file", F.col("day").cast("timestamp").alias("file_time"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        current = records.current_copies(lines)
+        assert "Sort" not in current._jdf.queryExecution().executedPlan().toString()
+        values = sorted(r["value"] for r in current.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert values == [f"line {i}" for i in range(300, 400)]
