@@ -5,12 +5,14 @@ empty input, misfiled records and report round trips."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from markbook.operators import audit, grades, records, reports, stats
 from markbook.sources import reports as report_files
+from markbook.sources.tables import read_score_lines
 
 # Made-up lines, each with the status it must get.
 STATUS_CASES = [
@@ -213,6 +215,42 @@ def test_current_copies_of_many_files_sort_no_lines(spark):
     assert [tuple(r) for r in days] == [("2024-01-02", n)]
 
 
+def test_current_copies_of_many_files_gather_no_lines_for_many_partitions(spark):
+    """Over 200 partitions, a task would hold all its lines in memory before it writes them."""
+    n = 100_001
+    name = F.when(F.col("id") > 0, F.col("id").cast("string"))  # one file without a name
+    copy = F.explode(F.array(F.lit("2024-01-01"), F.lit("2024-01-02"))).alias("day")
+    lines = spark.range(n).select(name.alias("source_file"), copy).select(
+        F.concat(F.lit("line "), "day").alias("value"), "source_file", F.col("day").cast("timestamp").alias("file_time"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "201"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        current = records.current_copies(lines)
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        join = plan.split("InMemoryRelation")[0]
+        assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", join) == ["200", "200"]
+        days = current.groupBy("value").agg(F.count("*"), F.count_if(F.col("source_file").isNull())).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [tuple(r) for r in days] == [("line 2024-01-02", n, 1)]
+
+
+def test_small_scans_are_spread_without_sorting(spark, scratch):
+    rows = [(f"line {i % 3}", "2015/0106/file1.txt") for i in range(4000)]
+    lines = spark.createDataFrame(rows, "value string, source_file string").withColumn("file_time", F.lit(None).cast("timestamp"))
+    lines.coalesce(1).write.parquet(f"{scratch}/score_lines.parquet")
+    spread = read_score_lines(spark, scratch)
+    assert "RoundRobinPartitioning" not in spread._jdf.queryExecution().executedPlan().toString()
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in sizes) < 2 * min(r["count"] for r in sizes)
+    assert sorted(r["value"] for r in spread.collect()) == sorted(value for value, _ in rows)
+
+
 def test_current_copies_of_large_files_sort_no_lines(spark):
     """The list of files is over Spark's own limit for broadcasts, but has few rows beside the lines."""
     rows = [(f"line {i}", f"2015/0106/file{i % 50}.txt", f"2024-01-0{1 + i % 2}") for i in range(300)]
